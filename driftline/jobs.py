@@ -338,3 +338,133 @@ def metric_reconciliation_job(spark, root):
 
 def silver_pii_leak_check_job(spark, root):
     return checks.pii_leak_check(silver_table(spark, root, "users_workspaces"))
+
+
+# ---- jobs that write tables -----------------------------------------------------------
+# Each run gets a fresh warehouse folder under the shared checkpoint root.
+
+REPORT_BATCH = "2026-04-04"
+
+
+def _pipeline(spark: SparkSession, root: str, job: str):
+    from driftline.plans.pipeline import Pipeline
+    from driftline.session import new_run_dir
+    from driftline.sources.feeds import drop_list
+
+    p = Pipeline(spark, new_run_dir(spark, job), root)
+    drops = p.know_drops(drop_list(spark, root))
+    return p, drops
+
+
+def _loaded(spark, root, job):
+    """A warehouse with every drop landed in bronze and silver rebuilt from it."""
+    from driftline.plans.audit import ensure_ops_tables
+
+    p, drops = _pipeline(spark, root, job)
+    ensure_ops_tables(p.store)
+    p.ingest_all()
+    return p, drops
+
+
+def bronze_ingest_job(spark, root):
+    """Bronze app_events after landing every drop of every feed."""
+    p, _ = _loaded(spark, root, "bronze_ingest")
+    return p.bronze("app_events")
+
+
+def silver_build_job(spark, root):
+    p, _ = _loaded(spark, root, "silver_build")
+    counts = p.silver_build(REPORT_BATCH)
+    p.audit.flush()
+    return spark.createDataFrame(
+        counts, "entity string, input_rows bigint, silver_rows bigint, quarantined_rows bigint")
+
+
+def step_audit_job(spark, root):
+    p, _ = _loaded(spark, root, "step_audit")
+    p.silver_build(REPORT_BATCH)
+    p.audit.flush()
+    return p.audit.read().filter(F.col("step_name").startswith("silver_") & (F.col("batch_id") == REPORT_BATCH))
+
+
+def gold_publish_job(spark, root):
+    p, _ = _loaded(spark, root, "gold_publish")
+    p.silver_build(REPORT_BATCH)
+    written = p.gold_publish(REPORT_BATCH)
+    p.audit.flush()
+    return spark.createDataFrame(written, "table_name string, row_count bigint")
+
+
+def enrich_feedback_job(spark, root):
+    p, _ = _loaded(spark, root, "enrich_feedback")
+    p.silver_build(REPORT_BATCH)
+    p.enrich_feedback(REPORT_BATCH)
+    p.audit.flush()
+    from driftline.plans.pipeline import ENRICHED_TABLE
+
+    return p.store.read(ENRICHED_TABLE)
+
+
+def provider_enrich_job(spark, root):
+    """The five fields through the Python provider path (keyword provider), written once, read back."""
+    p, _ = _pipeline(spark, root, "provider_enrich")
+    tickets = silver_table(spark, root, "support_feedback")
+    p.store.replace("work/provider_results", enrich.provider_enrich(tickets, enrich.KeywordProvider))
+    return p.store.read("work/provider_results")
+
+
+def _full_run(spark, root, job):
+    p, drops = _loaded(spark, root, job)
+    p.silver_build(REPORT_BATCH)
+    p.gold_publish(REPORT_BATCH)
+    p.enrich_feedback(REPORT_BATCH)
+    return p
+
+
+def quality_report_job(spark, root):
+    p = _full_run(spark, root, "quality_report")
+    out = p.quality_report(REPORT_BATCH)
+    p.audit.flush()
+    return out
+
+
+def run_summary_job(spark, root):
+    p = _full_run(spark, root, "run_summary")
+    out = p.run_summary(REPORT_BATCH)
+    p.audit.flush()
+    return out
+
+
+def late_arrival_replay_job(spark, root):
+    """Drops processed one at a time in landing order; the final gold daily metrics."""
+    from driftline.plans.pipeline import gold_name
+
+    p, drops = _pipeline(spark, root, "late_arrival_replay")
+    p.replay(drops)
+    return p.store.read(gold_name("gold_daily_product_metrics"))
+
+
+def end_to_end_batch_run_job(spark, root):
+    """The seven-task batch job per drop in landing order; the last run's summary rows."""
+    p, drops = _pipeline(spark, root, "end_to_end_batch_run")
+    out = None
+    for batch_id in drops:
+        out = p.run_batch(batch_id)
+    return out
+
+
+def batch_rerun_restart_job(spark, root, stop_drop_index: int | None = None, stop_after: str = "gold"):
+    """Every drop's batch job, with one drop's run stopped after ``stop_after`` and restarted
+    from its first task by a fresh process state; the final gold daily metrics."""
+    from driftline.plans.pipeline import Pipeline, gold_name
+
+    p, drops = _pipeline(spark, root, "batch_rerun_restart")
+    stop_at = len(drops) // 2 if stop_drop_index is None else stop_drop_index
+    for i, batch_id in enumerate(drops):
+        if i == stop_at:
+            p.run_batch(batch_id, stop_after=stop_after)
+            landed = dict(p.landed)
+            p = Pipeline(spark, p.store.root, root)  # a restarted process knows only the tables
+            p.landed = landed
+        p.run_batch(batch_id)
+    return p.store.read(gold_name("gold_daily_product_metrics"))

@@ -468,3 +468,24 @@ def batch_rerun_restart_job(spark, root, stop_drop_index: int | None = None, sto
             p.landed = landed
         p.run_batch(batch_id)
     return p.store.read(gold_name("gold_daily_product_metrics"))
+
+
+def gold_after_each_drop_job(spark, root):
+    from driftline.plans.history import daily_metrics_history
+
+    return daily_metrics_history(_bronze_like(spark, root, "app_events"), _bronze_like(spark, root, "subscriptions"))
+
+
+def gold_incremental_upsert_job(spark, root):
+    from driftline.plans.history import incremental_feature_adoption
+
+    p, _ = _pipeline(spark, root, "gold_incremental_upsert")
+    return incremental_feature_adoption(p.store, _bronze_like(spark, root, "app_events"))
+
+
+def incremental_enrichment_job(spark, root):
+    from driftline.plans.history import incremental_enrichment
+
+    p, _ = _pipeline(spark, root, "incremental_enrichment")
+    table, _ = incremental_enrichment(p.store, _bronze_like(spark, root, "support_feedback"))
+    return table.drop("_enriched_at")

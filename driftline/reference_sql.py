@@ -405,3 +405,41 @@ def all_reference_sql() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str) and not name.startswith("_"):
             out[name[: -len("_SQL")].lower()] = value
     return out
+
+
+def _visible_latest(f: FeedContract, times: str) -> str:
+    """Valid rows of a feed visible at each landing time L, latest per key and L."""
+    keys = ", ".join(f.primary_key)
+    return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY L, {keys} ORDER BY {_order(f)}) AS _rn "
+            f"FROM (SELECT t.L, v.* FROM (SELECT * FROM ({checked(f)}) WHERE len(_errs) = 0) v "
+            f"JOIN {times} t ON v.landed_at <= t.L)) WHERE _rn = 1")
+
+
+GOLD_AFTER_EACH_DROP_SQL = (
+    "WITH times AS (SELECT DISTINCT landed_at AS L FROM (SELECT landed_at FROM app_events UNION ALL "
+    "SELECT landed_at FROM subscriptions)), "
+    f"ev AS ({_visible_latest(EV, 'times')}), su AS ({_visible_latest(SU, 'times')}), "
+    f"daily AS (SELECT L, CAST({ts('event_ts')} AS DATE) AS metric_date, "
+    "CAST(count(DISTINCT user_id) AS BIGINT) AS active_users, CAST(count(DISTINCT workspace_id) AS BIGINT) "
+    "AS active_workspaces, CAST(count_if(event_name = 'publish') AS BIGINT) AS publish_events FROM ev GROUP BY 1, 2), "
+    f"paid AS (SELECT L, workspace_id, {long_('monthly_recurring_revenue')} AS mrr FROM su "
+    f"WHERE lower({norm('status')}) = 'active' AND {long_('monthly_recurring_revenue')} > 0), "
+    "snap AS (SELECT t.L, CAST(count(DISTINCT p.workspace_id) AS BIGINT) AS paid_workspaces, "
+    "CAST(sum(p.mrr) AS BIGINT) AS monthly_recurring_revenue FROM times t LEFT JOIN paid p ON p.L = t.L GROUP BY 1) "
+    "SELECT timezone('UTC', d.L) AS as_of_landed_at, d.metric_date, d.active_users, d.active_workspaces, "
+    "d.publish_events, s.paid_workspaces, s.monthly_recurring_revenue FROM daily d JOIN snap s USING (L)")
+
+GOLD_INCREMENTAL_UPSERT_SQL = (
+    "WITH times AS (SELECT DISTINCT landed_at AS L FROM app_events), "
+    f"ev AS ({_visible_latest(EV, 'times')}), "
+    f"fa AS (SELECT L, CAST({ts('event_ts')} AS DATE) AS metric_date, event_name, "
+    "CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users, CAST(count(DISTINCT workspace_id) AS BIGINT) "
+    "AS unique_workspaces, CAST(count(*) AS BIGINT) AS event_count FROM ev GROUP BY 1, 2, 3) "
+    "SELECT metric_date, event_name, unique_users, unique_workspaces, event_count FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY metric_date, event_name ORDER BY L DESC) AS _rn FROM fa) "
+    "WHERE _rn = 1")
+
+_ENRICHED_TABLE = (f"SELECT ticket_id, created_at, user_id, workspace_id, product_area, priority, resolution_status, "
+                   f"feedback_text, user_comment, feedback_hash, topic, summary, sentiment, confidence, severity_hint "
+                   f"FROM enriched")
+INCREMENTAL_ENRICHMENT_SQL = with_silver("support_feedback") + ", " + _ENRICHED + _ENRICHED_TABLE

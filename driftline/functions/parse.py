@@ -17,9 +17,6 @@ from driftline.functions.text import ColumnOrName, _col, is_blank, strip_ws
 TIMESTAMP_SHAPE = (
     r"\A\d{4}-\d{2}-\d{2}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?\z"
 )
-ZONE_SUFFIX = r"(?:Z|[+-]\d{2}:\d{2})\z"
-LONG_SHAPE = r"\A[+-]?\d+\z"
-DATE_SHAPE = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_timestamp(c: ColumnOrName) -> Column:
@@ -29,10 +26,10 @@ def parse_timestamp(c: ColumnOrName) -> Column:
     The cast itself rejects impossible calendar dates such as 2026-02-30.
     """
     s = strip_ws(c)
-    iso = F.concat(
-        F.regexp_replace(s, " ", "T"),
-        F.when(s.rlike(ZONE_SUFFIX), F.lit("")).otherwise(F.lit("Z")),
-    )
+    # Once the shape matched, a zone is present exactly when the text ends in 'Z' or has
+    # its sign six characters from the end; the only space is the date-time separator.
+    zoned = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    iso = F.concat(F.translate(s, " ", "T"), F.when(zoned, F.lit("")).otherwise(F.lit("Z")))
     return F.when(s.rlike(TIMESTAMP_SHAPE), iso.try_cast("timestamp"))
 
 
@@ -47,13 +44,16 @@ def event_time(c: ColumnOrName) -> Column:
 def parse_long(c: ColumnOrName) -> Column:
     """Signed 64-bit integer from an optional sign and digits; NULL otherwise or on overflow."""
     s = strip_ws(c)
-    return F.when(s.rlike(LONG_SHAPE), s.try_cast("bigint"))
+    # Only signs and digits (the cast then rejects misplaced signs, empty text and overflow).
+    return F.when(F.translate(s, "+-0123456789", "") == "", s.try_cast("bigint"))
 
 
 def parse_date(c: ColumnOrName) -> Column:
     """A real 'YYYY-MM-DD' calendar date; NULL otherwise."""
     s = strip_ws(c)
-    return F.when(s.rlike(DATE_SHAPE), s.try_cast("date"))
+    shaped = (F.length(s) == 10) & (F.translate(s, "0123456789", "") == "--") & \
+        (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+    return F.when(shaped, s.try_cast("date"))
 
 
 def parse_bool(c: ColumnOrName) -> Column:

@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 # space separator (\p{Z}).  Spark's trim() and plain \s both match less.
 WS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 
+# The same 29 characters listed one by one, for the regex-free set functions trim() and translate():
+# tab to carriage return, U+001C-U+001F, U+0085, then the Unicode space separators: space,
+# no-break space, U+1680, U+2000-U+200A, line and paragraph separators, U+202F, U+205F, U+3000.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85"
+    " \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 ColumnOrName = Column | str
 
 
@@ -23,18 +32,18 @@ def _col(c: ColumnOrName) -> Column:
 def is_blank(c: ColumnOrName) -> Column:
     """NULL, empty, or only whitespace."""
     c = _col(c)
-    return c.isNull() | c.rlike(rf"\A{WS}*\z")
+    return c.isNull() | (F.trim(c, F.lit(WS_CHARS)) == "")
 
 
 def strip_ws(c: ColumnOrName) -> Column:
-    """Remove outer whitespace; NULL stays NULL."""
-    return F.regexp_replace(_col(c), rf"\A{WS}+|{WS}+\z", "")
+    """Remove outer whitespace; NULL stays NULL.  A character-set trim: no regex per value."""
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def normalize_text(c: ColumnOrName) -> Column:
     """Collapse whitespace runs to one space and strip; NULL gives ''."""
     collapsed = F.regexp_replace(F.coalesce(_col(c), F.lit("")), f"{WS}+", " ")
-    return F.regexp_replace(collapsed, r"\A | \z", "")
+    return F.trim(collapsed, F.lit(" "))
 
 
 def normalize_lower(c: ColumnOrName) -> Column:

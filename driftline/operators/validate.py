@@ -48,10 +48,15 @@ def type_errors(df: DataFrame, contract: FeedContract) -> list[Column]:
 
 
 def error_list(checks: list[Column]) -> Column:
-    """The non-NULL codes of ``checks`` as an array, in order (empty when none)."""
+    """The non-NULL codes of ``checks`` as an array, in order (empty when none).
+
+    Built as a concatenation of one- or zero-element arrays: unlike a lambda filter,
+    this keeps the whole validation projection inside whole-stage code generation.
+    """
+    empty = F.array().cast("array<string>")
     if not checks:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*checks), lambda e: e.isNotNull())
+        return empty
+    return F.concat(*[F.when(c.isNotNull(), F.array(c)).otherwise(empty) for c in checks])
 
 
 def with_errors(df: DataFrame, contract: FeedContract, check_types: bool = True) -> DataFrame:

@@ -63,6 +63,19 @@ def _cleanse(entity: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute rows when the scan yields fewer tasks than the cluster has cores.
+
+    Validation is CPU-bound per row.  A large input read from many files already has
+    more splits than cores and is left alone; a few big row groups would otherwise
+    leave most cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def build_silver(
     bronze: DataFrame,
     entity: str,
@@ -81,7 +94,7 @@ def build_silver(
         F.col(SOURCE_FILE) if SOURCE_FILE in bronze.columns else F.lit(feed.source_file).alias(SOURCE_FILE),
         F.col(LOADED),
     )
-    valid, invalid = split_valid_invalid(src, feed)
+    valid, invalid = split_valid_invalid(spread(src), feed)
     latest = latest_per_key(valid, feed.primary_key, [LOADED, BATCH], feed.column_names)
     typed = project_contract(_cleanse(entity, latest), feed, [BATCH, LOADED])
     if entity == "support_feedback":

@@ -101,6 +101,7 @@ class Pipeline:
         # Bookkeeping that lets a task skip tables whose inputs did not change in this run.
         # It holds one entry per feed or table, never data rows.
         self.changed: set[str] = set()
+        self.landed_now: dict[str, set[str]] = {}  # drops landed per feed by this run's bronze task
         self.as_of: dict[str, dt.datetime] = {}
         self.landed: dict[str, dt.datetime] = {}
         self.provider = provider
@@ -138,6 +139,7 @@ class Pipeline:
     def ingest_drop(self, batch_id: str) -> dict[str, int]:
         """Land one drop of every feed; a feed without rows in the drop is audited SKIPPED."""
         self.changed = set()  # what this drop changes, from here to its last task
+        self.landed_now: dict[str, set[str]] = {}
 
         def one(entity: str) -> tuple[str, int, StepRecord]:
             rec = StepRecord(f"bronze_{entity}", batch_id)
@@ -157,6 +159,7 @@ class Pipeline:
             out[entity] = n
             if n > 0:
                 self.changed.add(f"bronze_{entity}")
+                self.landed_now.setdefault(entity, set()).add(batch_id)
                 landed = self.landed.get(batch_id)
                 if landed is not None and (entity not in self.as_of or self.as_of[entity] < landed):
                     self.as_of[entity] = landed
@@ -227,9 +230,14 @@ class Pipeline:
                     else:
                         self.as_of[entity] = as_of
                 seen = Observation(f"in_{entity}_{batch_id}")
-                counted = bronze.observe(seen, F.count(F.lit(1)).alias("rows"))
-                silver_df, _ = S.build_silver(counted, entity, as_of)
-                _, quarantine_df = S.build_silver(bronze, entity, as_of)
+                spread = S.spread(bronze)
+                counted = spread.observe(seen, F.count(F.lit(1)).alias("rows"))
+                silver_df, _ = S.build_silver(counted, entity, as_of, spread_input=False)
+                # Validation is row-local: a drop's quarantine changes only when the drop itself
+                # is landed again, so a per-drop run rewrites just those partitions.
+                fresh = self.landed_now.get(entity)
+                q_input = bronze.filter(F.col(S.BATCH).isin(*sorted(fresh))) if fresh else spread
+                _, quarantine_df = S.build_silver(q_input, entity, as_of, spread_input=False)
                 q = self.store.write_partitions(quarantine_name(entity), quarantine_df)
                 s = self.store.replace(silver_name(entity), silver_df)
                 rec.input_count, rec.output_count = int(seen.get["rows"]), s

@@ -80,12 +80,14 @@ def build_silver(
     bronze: DataFrame,
     entity: str,
     updated_at: dt.datetime | None = None,
+    spread_input: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """(silver rows, quarantine rows) of one feed from its bronze history.
 
     ``updated_at`` stamps ``_silver_updated_at``; by default it is the latest load time
     in the input, so rebuilding from the same bronze gives identical tables.
     Quarantine rows keep every raw column, unmasked, with ``_validation_errors``.
+    ``spread_input=False`` leaves the input's partitioning alone (the caller already spread it).
     """
     feed = contract(entity)
     src = bronze.select(
@@ -94,7 +96,7 @@ def build_silver(
         F.col(SOURCE_FILE) if SOURCE_FILE in bronze.columns else F.lit(feed.source_file).alias(SOURCE_FILE),
         F.col(LOADED),
     )
-    valid, invalid = split_valid_invalid(spread(src), feed)
+    valid, invalid = split_valid_invalid(spread(src) if spread_input else src, feed)
     latest = latest_per_key(valid, feed.primary_key, [LOADED, BATCH], feed.column_names)
     typed = project_contract(_cleanse(entity, latest), feed, [BATCH, LOADED])
     if entity == "support_feedback":

@@ -38,11 +38,16 @@ def _bronze_like(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return S.stamp_drop(_feed(spark, root, entity), C.contract(entity))
 
 
-def silver_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    silver, _ = S.build_silver(_bronze_like(spark, root, entity), entity)
+def silver_table(spark: SparkSession, root: str, entity: str, stamp: bool = True) -> DataFrame:
+    silver, _ = S.build_silver(_bronze_like(spark, root, entity), entity, stamp=stamp)
     return silver
 
 
+def silver_input(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """Silver rows as an input to other jobs (without the build's time stamp)."""
+    return silver_table(spark, root, entity, stamp=False)
+
+
 def quarantine_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
     _, quarantine = S.build_silver(_bronze_like(spark, root, entity), entity)
     return quarantine
@@ -230,55 +235,55 @@ def quarantine_volume_job(spark, root):
 # ---- metrics ------------------------------------------------------------------------
 
 def subscription_snapshot_job(spark, root):
-    return metrics.subscription_snapshot(silver_table(spark, root, "subscriptions"))
+    return metrics.subscription_snapshot(silver_input(spark, root, "subscriptions"))
 
 
 def daily_product_metrics_job(spark, root):
-    return metrics.daily_product_metrics(silver_table(spark, root, "app_events"),
-                                         silver_table(spark, root, "subscriptions"))
+    return metrics.daily_product_metrics(silver_input(spark, root, "app_events"),
+                                         silver_input(spark, root, "subscriptions"))
 
 
 def activation_funnel_job(spark, root):
-    return metrics.activation_funnel(silver_table(spark, root, "app_events"))
+    return metrics.activation_funnel(silver_input(spark, root, "app_events"))
 
 
 def feature_adoption_job(spark, root):
-    return metrics.feature_adoption(silver_table(spark, root, "app_events"))
+    return metrics.feature_adoption(silver_input(spark, root, "app_events"))
 
 
 def approx_daily_active_job(spark, root):
-    return metrics.approx_daily_active(silver_table(spark, root, "app_events"))
+    return metrics.approx_daily_active(silver_input(spark, root, "app_events"))
 
 
 def approx_feature_adoption_job(spark, root):
-    return metrics.approx_feature_adoption(silver_table(spark, root, "app_events"))
+    return metrics.approx_feature_adoption(silver_input(spark, root, "app_events"))
 
 
 def workspace_retention_job(spark, root):
-    return metrics.workspace_retention(silver_table(spark, root, "app_events"))
+    return metrics.workspace_retention(silver_input(spark, root, "app_events"))
 
 
 def workspace_retention_first_month_job(spark, root):
-    return metrics.workspace_retention(silver_table(spark, root, "app_events"), first_month_denominator=True)
+    return metrics.workspace_retention(silver_input(spark, root, "app_events"), first_month_denominator=True)
 
 
 def experiment_readout_job(spark, root):
-    return metrics.experiment_readout(silver_table(spark, root, "app_events"),
-                                      silver_table(spark, root, "experiments"))
+    return metrics.experiment_readout(silver_input(spark, root, "app_events"),
+                                      silver_input(spark, root, "experiments"))
 
 
 def experiment_readout_by_user_job(spark, root):
-    return metrics.experiment_readout(silver_table(spark, root, "app_events"),
-                                      silver_table(spark, root, "experiments"), match_on=("user_id",))
+    return metrics.experiment_readout(silver_input(spark, root, "app_events"),
+                                      silver_input(spark, root, "experiments"), match_on=("user_id",))
 
 
 def mrr_by_plan_tier_job(spark, root):
-    return metrics.mrr_by_plan_tier(silver_table(spark, root, "subscriptions"))
+    return metrics.mrr_by_plan_tier(silver_input(spark, root, "subscriptions"))
 
 
 def workspace_activity_summary_job(spark, root):
-    return metrics.workspace_activity_summary(silver_table(spark, root, "app_events"),
-                                              silver_table(spark, root, "subscriptions"))
+    return metrics.workspace_activity_summary(silver_input(spark, root, "app_events"),
+                                              silver_input(spark, root, "subscriptions"))
 
 
 # ---- enrichment over silver tickets ---------------------------------------------------
@@ -291,7 +296,7 @@ ENRICHED_COLUMNS = [
 
 def enriched_tickets(spark, root) -> DataFrame:
     """Current tickets with the keyword enrichment (not persisted)."""
-    f = silver_table(spark, root, "support_feedback").select(*ENRICHED_COLUMNS)
+    f = silver_input(spark, root, "support_feedback").select(*ENRICHED_COLUMNS)
     return enrich.mock_enrich(f)
 
 
@@ -304,18 +309,18 @@ def feedback_topic_by_area_job(spark, root):
 
 
 def duplicate_feedback_texts_job(spark, root):
-    return enrich.duplicate_feedback_texts(silver_table(spark, root, "support_feedback"))
+    return enrich.duplicate_feedback_texts(silver_input(spark, root, "support_feedback"))
 
 
 # ---- checks over silver and gold ------------------------------------------------------
 
 def primary_key_uniqueness_check_job(spark, root):
-    return checks.primary_key_uniqueness(silver_table(spark, root, "users_workspaces"), ["user_id"],
+    return checks.primary_key_uniqueness(silver_input(spark, root, "users_workspaces"), ["user_id"],
                                          "silver_users_workspaces")
 
 
 def plan_tier_enum_check_job(spark, root):
-    return checks.plan_tier_enum(silver_table(spark, root, "subscriptions"))
+    return checks.plan_tier_enum(silver_input(spark, root, "subscriptions"))
 
 
 def invalid_event_name_check_job(spark, root):
@@ -323,7 +328,7 @@ def invalid_event_name_check_job(spark, root):
 
 
 def publish_reconciliation_check_job(spark, root):
-    events = silver_table(spark, root, "app_events")
+    events = silver_input(spark, root, "app_events")
     return checks.publish_reconciliation(events, daily_product_metrics_job(spark, root))
 
 
@@ -332,12 +337,12 @@ def null_summary_fields_check_job(spark, root):
 
 
 def metric_reconciliation_job(spark, root):
-    events = silver_table(spark, root, "app_events")
+    events = silver_input(spark, root, "app_events")
     return checks.metric_reconciliation(metrics.feature_adoption(events), "event_count", events)
 
 
 def silver_pii_leak_check_job(spark, root):
-    return checks.pii_leak_check(silver_table(spark, root, "users_workspaces"))
+    return checks.pii_leak_check(silver_input(spark, root, "users_workspaces"))
 
 
 # ---- jobs that write tables -----------------------------------------------------------
@@ -408,7 +413,7 @@ def enrich_feedback_job(spark, root):
 def provider_enrich_job(spark, root):
     """The five fields through the Python provider path (keyword provider), written once, read back."""
     p, _ = _pipeline(spark, root, "provider_enrich")
-    tickets = silver_table(spark, root, "support_feedback")
+    tickets = silver_input(spark, root, "support_feedback")
     p.store.replace("work/provider_results", enrich.provider_enrich(tickets, enrich.KeywordProvider))
     return p.store.read("work/provider_results")
 

@@ -22,6 +22,8 @@ from driftline.contracts import ENTITIES, FEEDS, contract
 from driftline.operators import checks, enrich, metrics
 from driftline.plans import silver as S
 from driftline.plans.audit import (
+    AUDIT_SCHEMA,
+    AUDIT_TABLE,
     QUALITY_SCHEMA,
     QUALITY_TABLE,
     SUMMARY_SCHEMA,
@@ -105,7 +107,6 @@ class Pipeline:
         self.as_of: dict[str, dt.datetime] = {}
         self.landed: dict[str, dt.datetime] = {}
         self.provider = provider
-        enrich.build_provider(provider) if provider == "mock" else None  # rejects unknown names early
         if provider not in ("mock", "external"):
             raise ValueError(f"unknown enrichment provider {provider!r}; use 'mock' or 'external'")
 
@@ -196,8 +197,6 @@ class Pipeline:
             F.lit(ended).cast("timestamp").alias("ended_at"),
             F.lit(max(int((ended - started).total_seconds()), 0)).cast("bigint").alias("duration_seconds"),
         )
-        from driftline.plans.audit import AUDIT_SCHEMA, AUDIT_TABLE
-
         self.store.append(AUDIT_TABLE, rows, AUDIT_SCHEMA)
         return rows
 

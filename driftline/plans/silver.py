@@ -81,13 +81,15 @@ def build_silver(
     entity: str,
     updated_at: dt.datetime | None = None,
     spread_input: bool = True,
+    stamp: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """(silver rows, quarantine rows) of one feed from its bronze history.
 
     ``updated_at`` stamps ``_silver_updated_at``; by default it is the latest load time
     in the input, so rebuilding from the same bronze gives identical tables.
     Quarantine rows keep every raw column, unmasked, with ``_validation_errors``.
-    ``spread_input=False`` leaves the input's partitioning alone (the caller already spread it).
+    ``spread_input=False`` leaves the input's partitioning alone (the caller already spread it);
+    ``stamp=False`` leaves out ``_silver_updated_at``, for plans that only read silver.
     """
     feed = contract(entity)
     src = bronze.select(
@@ -102,7 +104,9 @@ def build_silver(
     if entity == "support_feedback":
         typed = typed.select(*feed.column_names, fingerprint("feedback_text").alias("feedback_hash"),
                              BATCH, LOADED)
-    if updated_at is not None:
+    if not stamp:
+        silver = typed
+    elif updated_at is not None:
         silver = typed.withColumn(UPDATED, F.lit(updated_at).cast("timestamp"))
     else:
         as_of = src.agg(F.max(LOADED).alias(UPDATED))

@@ -1,12 +1,10 @@
 """Batch job laws: reruns change nothing, drop-by-drop equals all-at-once, restarts converge."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
 from driftline import jobs
-from driftline.plans.audit import AUDIT_SCHEMA, AuditLog, SUMMARY_SCHEMA
+from driftline.plans.audit import AuditLog, SUMMARY_SCHEMA
 from driftline.plans.pipeline import GOLD_TABLES, Pipeline, gold_name
 from driftline.plans.tables import DuplicateKeyError, TableStore, keyed_upsert
 from driftline.sources.feeds import drop_list
@@ -133,4 +131,3 @@ def test_snapshot_replace_is_versioned(spark, tmp_root):
     store.replace("t", spark.range(3))
     store.replace("t", store.read("t").union(spark.range(3, 5)))  # a table rebuilt from itself
     assert store.read("t").count() == 5
-    assert AUDIT_SCHEMA and dt

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from driftline.contracts import APP_EVENTS, SUBSCRIPTIONS
 from driftline.operators.dedupe import latest_per_key
 from driftline.operators.validate import contract_split, split_valid_invalid, with_errors
@@ -95,4 +93,3 @@ def test_invalid_update_keeps_older_valid_version(spark):
     assert row["plan_tier"] == "trial" and row["monthly_recurring_revenue"] == 0
     assert [r["_validation_errors"] for r in quarantine.collect()] == ["invalid_enum:plan_tier=pro"]
     assert silver.schema["monthly_recurring_revenue"].metadata["description"]
-    assert F  # functions module stays imported for readers extending these cases

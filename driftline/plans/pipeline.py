@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from driftline.contracts import ENTITIES, FEEDS, contract
 from driftline.operators import checks, enrich, metrics
+from driftline.operators.dedupe import latest_per_key
 from driftline.plans import silver as S
 from driftline.plans.audit import (
     AUDIT_SCHEMA,
@@ -104,6 +105,7 @@ class Pipeline:
         # It holds one entry per feed or table, never data rows.
         self.changed: set[str] = set()
         self.landed_now: dict[str, set[str]] = {}  # drops landed per feed by this run's bronze task
+        self.new_drops: dict[str, set[str]] = {}  # ... of which the feed had never seen before
         self.as_of: dict[str, dt.datetime] = {}
         self.landed: dict[str, dt.datetime] = {}
         self.provider = provider
@@ -141,9 +143,12 @@ class Pipeline:
         """Land one drop of every feed; a feed without rows in the drop is audited SKIPPED."""
         self.changed = set()  # what this drop changes, from here to its last task
         self.landed_now: dict[str, set[str]] = {}
+        self.new_drops: dict[str, set[str]] = {}
 
         def one(entity: str) -> tuple[str, int, StepRecord]:
             rec = StepRecord(f"bronze_{entity}", batch_id)
+            if batch_id not in self.store.partition_values(bronze_name(entity)):
+                self.new_drops.setdefault(entity, set()).add(batch_id)
             rows = self.feed(entity).filter(F.col("batch_id") == batch_id)
             n = self.store.write_partitions(bronze_name(entity), S.stamp_drop(rows, contract(entity)))
             rec.input_count = rec.output_count = n
@@ -228,24 +233,56 @@ class Pipeline:
                         as_of = dt.datetime(1970, 1, 1)
                     else:
                         self.as_of[entity] = as_of
-                seen = Observation(f"in_{entity}_{batch_id}")
-                spread = S.spread(bronze)
-                counted = spread.observe(seen, F.count(F.lit(1)).alias("rows"))
-                silver_df, _ = S.build_silver(counted, entity, as_of, spread_input=False)
-                # Validation is row-local: a drop's quarantine changes only when the drop itself
-                # is landed again, so a per-drop run rewrites just those partitions.
                 fresh = self.landed_now.get(entity)
-                q_input = bronze.filter(F.col(S.BATCH).isin(*sorted(fresh))) if fresh else spread
-                _, quarantine_df = S.build_silver(q_input, entity, as_of, spread_input=False)
-                q = self.store.write_partitions(quarantine_name(entity), quarantine_df)
-                s = self.store.replace(silver_name(entity), silver_df)
-                rec.input_count, rec.output_count = int(seen.get["rows"]), s
-                rec.message = f"{q} rows quarantined"
+                current = self.silver(entity)
+                incremental = (updated_at is None and current is not None and bool(fresh)
+                               and fresh <= self.new_drops.get(entity, set()))
+                if incremental:
+                    s, q, n = self._merge_new_drops(entity, bronze, current, sorted(fresh), as_of)
+                    rec.message = f"merged drop {', '.join(sorted(fresh))}; {q} rows quarantined"
+                else:
+                    s, q, n = self._rebuild(entity, bronze, fresh, as_of)
+                    rec.message = f"rebuilt from all bronze; {q} rows quarantined"
+                rec.input_count, rec.output_count = n, s
                 self.silver_rows[entity] = s
             return entity, rec.input_count, s, q
 
         return [r for r in run_parallel([lambda e=e: one(e) for e in ENTITIES]) if r is not None]
 
+    def _rebuild(self, entity: str, bronze: DataFrame, fresh: set[str] | None, as_of) -> tuple[int, int, int]:
+        """Silver from the whole bronze history; quarantine for the drops landed in this run
+        (validation is row-local, so other drops' quarantine partitions cannot change)."""
+        seen = Observation(f"in_{entity}_{id(bronze)}")
+        spread = S.spread(bronze)
+        counted = spread.observe(seen, F.count(F.lit(1)).alias("rows"))
+        silver_df, _ = S.build_silver(counted, entity, as_of, spread_input=False)
+        q_input = bronze.filter(F.col(S.BATCH).isin(*sorted(fresh))) if fresh else spread
+        _, quarantine_df = S.build_silver(q_input, entity, as_of, spread_input=False)
+        q = self.store.write_partitions(quarantine_name(entity), quarantine_df)
+        s = self.store.replace(silver_name(entity), silver_df)
+        return s, q, int(seen.get["rows"])
+
+    def _merge_new_drops(self, entity: str, bronze: DataFrame, current: DataFrame, drops: list[str],
+                         as_of) -> tuple[int, int, int]:
+        """Silver after drops never seen before: current silver merged with the drops' winners.
+
+        Every current row carries another drop id than the new rows, so the newest version of a
+        key is decided by (load time, drop id) alone and the merge equals a full rebuild.  Only
+        the new drops' partitions are read.
+        """
+        rows = bronze.filter(F.col(S.BATCH).isin(*drops))
+        seen = Observation(f"in_{entity}_{id(rows)}")
+        counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        winners, _ = S.build_silver(counted, entity, as_of, spread_input=False, stamp=False)
+        _, quarantine_df = S.build_silver(rows, entity, as_of, spread_input=False, stamp=False)
+        feed = contract(entity)
+        kept = current.drop(S.UPDATED)
+        merged = latest_per_key(kept.unionByName(winners), feed.primary_key, [S.LOADED, S.BATCH])
+        silver_df = merged.withColumn(S.UPDATED, F.lit(as_of).cast("timestamp"))
+        q = self.store.write_partitions(quarantine_name(entity), quarantine_df)
+        s = self.store.replace(silver_name(entity), silver_df)
+        return s, q, int(seen.get["rows"])
+
     # ---- task 4: gold ---------------------------------------------------------------
     def gold_frames(self) -> dict[str, tuple[DataFrame, str]]:
         """Gold table -> (plan, the silver table it is built from)."""

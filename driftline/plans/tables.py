@@ -100,6 +100,13 @@ class TableStore:
            .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(self.path(name)))
         return int(obs.get["rows"])
 
+    def partition_values(self, name: str, partition_col: str = "_batch_id") -> set[str]:
+        """Values of the partitions present (folder names are path-escaped by Spark)."""
+        from urllib.parse import unquote
+
+        prefix = f"{partition_col}="
+        return {unquote(c[len(prefix):]) for c in self._children(self.path(name)) if c.startswith(prefix)}
+
     def read_partitioned(self, name: str, schema: T.StructType) -> DataFrame | None:
         """A drop-partitioned table read with its declared schema (partition values stay strings)."""
         if not self._exists(self.path(name)):

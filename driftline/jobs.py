@@ -56,54 +56,64 @@ def quarantine_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
 # ---- text and privacy transforms over raw rows ---------------------------------------
 
 def normalize_text_job(spark, root):
+    """Ticket text and comment with whitespace runs collapsed and stripped (NULL as ''), per raw row."""
     f = _feed(spark, root, "support_feedback")
     return f.select("ticket_id", "batch_id", normalize_text("feedback_text").alias("feedback_text_clean"),
                     normalize_text("user_comment").alias("user_comment_clean"))
 
 
 def normalize_plan_tier_job(spark, root):
+    """Each raw subscription's plan tier stripped, lowercased and with 'pro' mapped to 'professional'."""
     f = _feed(spark, root, "subscriptions")
     return f.select("subscription_id", "batch_id", "plan_tier",
                     normalize_plan_tier("plan_tier").alias("plan_tier_normalized"))
 
 
 def mask_email_job(spark, root):
+    """Each raw user's email masked to its first character, '***@' and the domain."""
     f = _feed(spark, root, "users_workspaces")
     return f.select("user_id", "batch_id", mask_email("email").alias("email_masked"))
 
 
 def pseudonymize_name_job(spark, root):
+    """Each raw user's name replaced by a pseudonym derived from the user id."""
     f = _feed(spark, root, "users_workspaces")
     return f.select("user_id", "batch_id", pseudonymize_name("user_id").alias("full_name_pseudonym"))
 
 
 def text_fingerprint_job(spark, root):
+    """The 64-bit SHA-256 prefix of each raw ticket text, as delivered."""
     f = _feed(spark, root, "support_feedback")
     return f.select("ticket_id", "batch_id", fingerprint("feedback_text").alias("fingerprint"))
 
 
 def sanitize_users_job(spark, root):
+    """Raw user rows with email masked, name pseudonymised and channel normalised."""
     f = _feed(spark, root, "users_workspaces")
     return cleanse.sanitize_users(f).select(*C.USERS_WORKSPACES.column_names, "batch_id")
 
 
 def normalize_subscriptions_job(spark, root):
+    """Raw subscription rows with plan tier and status spellings normalised."""
     f = _feed(spark, root, "subscriptions")
     return cleanse.normalize_subscriptions(f).select(*C.SUBSCRIPTIONS.column_names, "batch_id")
 
 
 def normalize_feedback_job(spark, root):
+    """Raw ticket rows with normalised text and comment and the cleaned text's fingerprint."""
     f = _feed(spark, root, "support_feedback")
     return cleanse.normalize_feedback(f).select(*C.SUPPORT_FEEDBACK.column_names, "batch_id", "feedback_hash")
 
 
 def classify_feedback_job(spark, root):
+    """Topic, sentiment, severity and confidence of every raw ticket by the keyword rules."""
     f = _feed(spark, root, "support_feedback")
     return enrich.classify_feedback(f).select("ticket_id", "batch_id", "topic", "sentiment",
                                               "severity_hint", "confidence")
 
 
 def summarize_feedback_job(spark, root):
+    """The 96-character summary of every raw ticket text."""
     f = _feed(spark, root, "support_feedback")
     return f.select("ticket_id", "batch_id", summarize("feedback_text").alias("summary"))
 
@@ -111,20 +121,24 @@ def summarize_feedback_job(spark, root):
 # ---- validation, dedupe and typing of raw rows ----------------------------------------
 
 def required_check_job(spark, root):
+    """Every raw event with the list of its blank required columns."""
     f = _feed(spark, root, "app_events")
     return validate.required_check(f.drop("landed_at"), C.APP_EVENTS)
 
 
 def enum_check_job(spark, root):
+    """Every raw event with its event name and asset type values outside their sets."""
     f = _feed(spark, root, "app_events")
     return validate.enum_check(f.select("event_id", "event_name", "asset_type", "batch_id"), C.APP_EVENTS)
 
 
 def contract_split_job(spark, root):
+    """Every raw event marked valid or invalid by the required and enum checks, with its errors."""
     return validate.contract_split(_feed(spark, root, "app_events"), C.APP_EVENTS)
 
 
 def event_time_buckets_job(spark, root):
+    """Every raw event time parsed to a UTC instant with its day and month (blank: the epoch)."""
     f = _feed(spark, root, "app_events")
     t = event_time("event_ts")
     return f.select("event_id", "event_ts", "batch_id", t.alias("event_time")).select(
@@ -138,35 +152,43 @@ def _raw_latest(spark, root, order):
 
 
 def latest_per_key_job(spark, root):
+    """The most recently loaded raw version of each event key, without validation."""
     return _raw_latest(spark, root, ["landed_at", "batch_id"])
 
 
 def latest_per_key_by_batch_job(spark, root):
+    """The raw version of each event key from the greatest drop id, without validation."""
     return _raw_latest(spark, root, ["batch_id", "landed_at"])
 
 
 def contract_projection_job(spark, root):
+    """Raw subscriptions projected on their contract types; failed casts become NULL."""
     f = _feed(spark, root, "subscriptions")
     return cleanse.project_contract(f, C.SUBSCRIPTIONS, ["batch_id", "landed_at"])
 
 
 def ingestion_metadata_job(spark, root):
+    """Raw experiment rows stamped with drop id, source file name and load time."""
     return S.stamp_drop(_feed(spark, root, "experiments"), C.EXPERIMENTS)
 
 
 def duplicate_keys_job(spark, root):
+    """Event ids delivered more than once, with row and drop counts."""
     return checks.duplicate_keys(_feed(spark, root, "app_events"), ["event_id"], batch_col="batch_id")
 
 
 def null_profile_job(spark, root):
+    """Blank values per ticket column over all raw rows."""
     return checks.null_profile(_feed(spark, root, "support_feedback"), C.SUPPORT_FEEDBACK.column_names)
 
 
 def enum_conformance_job(spark, root):
+    """Raw subscription rows whose exact plan tier or status is outside its set."""
     return checks.enum_conformance(_feed(spark, root, "subscriptions"), C.SUBSCRIPTIONS.enums)
 
 
 def bronze_batch_inventory_job(spark, root):
+    """Rows, distinct keys and blank keys per feed and drop, with the drop's landing time."""
     out = None
     for entity in C.ENTITIES:
         inv = profiles.batch_inventory(_feed(spark, root, entity), C.contract(entity))
@@ -175,28 +197,34 @@ def bronze_batch_inventory_job(spark, root):
 
 
 def late_event_profile_job(spark, root):
+    """Per drop: parsable event rows, rows over a day late and the greatest lateness."""
     return profiles.late_event_profile(_feed(spark, root, "app_events"))
 
 
 # ---- silver and quarantine ----------------------------------------------------------
 
 def silver_app_events_job(spark, root):
+    """The current silver events: latest valid version of each event, typed."""
     return silver_table(spark, root, "app_events")
 
 
 def silver_users_workspaces_job(spark, root):
+    """The current silver users: latest valid version, personal data masked."""
     return silver_table(spark, root, "users_workspaces")
 
 
 def silver_subscriptions_job(spark, root):
+    """The current silver subscriptions: latest valid version, tier and status normalised, typed."""
     return silver_table(spark, root, "subscriptions")
 
 
 def silver_experiments_job(spark, root):
+    """The current silver assignments: latest valid version per experiment and user."""
     return silver_table(spark, root, "experiments")
 
 
 def silver_support_feedback_job(spark, root):
+    """The current silver tickets: latest valid version, text normalised and fingerprinted."""
     return silver_table(spark, root, "support_feedback")
 
 
@@ -214,10 +242,12 @@ def all_quarantine(spark, root) -> DataFrame:
 
 
 def quarantine_rows_job(spark, root):
+    """Every invalid raw row of the five feeds with its key, drop and joined errors."""
     return all_quarantine(spark, root)
 
 
 def quarantine_masked_job(spark, root):
+    """Invalid raw user rows with the contract's personal-data columns masked."""
     q = quarantine_table(spark, root, "users_workspaces")
     masked = cleanse.mask_pii(q, C.USERS_WORKSPACES)
     return masked.select(*C.USERS_WORKSPACES.column_names, F.col(S.BATCH).alias("batch_id"),
@@ -225,63 +255,77 @@ def quarantine_masked_job(spark, root):
 
 
 def quarantine_error_breakdown_job(spark, root):
+    """Quarantine errors per feed, drop and error code, with distinct offending values."""
     return profiles.quarantine_error_breakdown(all_quarantine(spark, root))
 
 
 def quarantine_volume_job(spark, root):
+    """Quarantined rows per feed over all drops, flagged WARN above zero."""
     return profiles.quarantine_volume(all_quarantine(spark, root))
 
 
 # ---- metrics ------------------------------------------------------------------------
 
 def subscription_snapshot_job(spark, root):
+    """Distinct paying workspaces and their summed recurring revenue, now."""
     return metrics.subscription_snapshot(silver_input(spark, root, "subscriptions"))
 
 
 def daily_product_metrics_job(spark, root):
+    """Per event day: active users, workspaces, publishes, with the current subscription snapshot."""
     return metrics.daily_product_metrics(silver_input(spark, root, "app_events"),
                                          silver_input(spark, root, "subscriptions"))
 
 
 def activation_funnel_job(spark, root):
+    """Per event day: workspaces reaching each activation stage, stages independent."""
     return metrics.activation_funnel(silver_input(spark, root, "app_events"))
 
 
 def feature_adoption_job(spark, root):
+    """Per event day and name: distinct users, workspaces and events."""
     return metrics.feature_adoption(silver_input(spark, root, "app_events"))
 
 
 def approx_daily_active_job(spark, root):
+    """Daily active users and workspaces by approximate distinct counting."""
     return metrics.approx_daily_active(silver_input(spark, root, "app_events"))
 
 
 def approx_feature_adoption_job(spark, root):
+    """Feature adoption with approximate distinct users and workspaces."""
     return metrics.approx_feature_adoption(silver_input(spark, root, "app_events"))
 
 
 def workspace_retention_job(spark, root):
+    """Cohort retention as published: each cell divided by itself."""
     return metrics.workspace_retention(silver_input(spark, root, "app_events"))
 
 
 def workspace_retention_first_month_job(spark, root):
+    """Cohort retention divided by the cohort's first-month size."""
     return metrics.workspace_retention(silver_input(spark, root, "app_events"), first_month_denominator=True)
 
 
 def experiment_readout_job(spark, root):
+    """Per experiment variant: assigned users and goal conversions in the same workspace."""
     return metrics.experiment_readout(silver_input(spark, root, "app_events"),
                                       silver_input(spark, root, "experiments"))
 
 
 def experiment_readout_by_user_job(spark, root):
+    """Experiment readout matching goal events on the user alone."""
     return metrics.experiment_readout(silver_input(spark, root, "app_events"),
                                       silver_input(spark, root, "experiments"), match_on=("user_id",))
 
 
 def mrr_by_plan_tier_job(spark, root):
+    """Active subscriptions, workspaces and revenue per plan tier."""
     return metrics.mrr_by_plan_tier(silver_input(spark, root, "subscriptions"))
 
 
 def workspace_activity_summary_job(spark, root):
+    """One activity and revenue profile per active workspace."""
     return metrics.workspace_activity_summary(silver_input(spark, root, "app_events"),
                                               silver_input(spark, root, "subscriptions"))
 
@@ -301,47 +345,57 @@ def enriched_tickets(spark, root) -> DataFrame:
 
 
 def support_topic_trends_job(spark, root):
+    """Per ticket day and topic: tickets, negative tickets, mean confidence."""
     return enrich.support_topic_trends(enriched_tickets(spark, root))
 
 
 def feedback_topic_by_area_job(spark, root):
+    """Enriched tickets per product area, priority and topic."""
     return enrich.feedback_topic_by_area(enriched_tickets(spark, root))
 
 
 def duplicate_feedback_texts_job(spark, root):
+    """Ticket fingerprints shared by two or more current tickets."""
     return enrich.duplicate_feedback_texts(silver_input(spark, root, "support_feedback"))
 
 
 # ---- checks over silver and gold ------------------------------------------------------
 
 def primary_key_uniqueness_check_job(spark, root):
+    """Check: the silver users table has no duplicate user id."""
     return checks.primary_key_uniqueness(silver_input(spark, root, "users_workspaces"), ["user_id"],
                                          "silver_users_workspaces")
 
 
 def plan_tier_enum_check_job(spark, root):
+    """Check: every silver subscription has one of the four plan tiers."""
     return checks.plan_tier_enum(silver_input(spark, root, "subscriptions"))
 
 
 def invalid_event_name_check_job(spark, root):
+    """Check: warn when any event row sits in quarantine."""
     return checks.invalid_event_name(quarantine_table(spark, root, "app_events"))
 
 
 def publish_reconciliation_check_job(spark, root):
+    """Check: silver publish events equal the gold daily publish total."""
     events = silver_input(spark, root, "app_events")
     return checks.publish_reconciliation(events, daily_product_metrics_job(spark, root))
 
 
 def null_summary_fields_check_job(spark, root):
+    """Check: every enriched ticket has a summary, topic and sentiment."""
     return checks.null_summary_fields(enriched_tickets(spark, root))
 
 
 def metric_reconciliation_job(spark, root):
+    """Feature adoption's event total reconciled with the silver event rows."""
     events = silver_input(spark, root, "app_events")
     return checks.metric_reconciliation(metrics.feature_adoption(events), "event_count", events)
 
 
 def silver_pii_leak_check_job(spark, root):
+    """Check: no raw email or name remains in the silver users table."""
     return checks.pii_leak_check(silver_input(spark, root, "users_workspaces"))
 
 
@@ -378,6 +432,7 @@ def bronze_ingest_job(spark, root):
 
 
 def silver_build_job(spark, root):
+    """Per feed: input, silver and quarantined rows after rebuilding silver from all bronze."""
     p, _ = _loaded(spark, root, "silver_build")
     counts = p.silver_build(REPORT_BATCH)
     p.audit.flush()
@@ -386,6 +441,7 @@ def silver_build_job(spark, root):
 
 
 def step_audit_job(spark, root):
+    """The audit rows a full silver build appends."""
     p, _ = _loaded(spark, root, "step_audit")
     p.silver_build(REPORT_BATCH)
     p.audit.flush()
@@ -393,6 +449,7 @@ def step_audit_job(spark, root):
 
 
 def gold_publish_job(spark, root):
+    """Row counts of the six gold tables written from all of silver."""
     p, _ = _loaded(spark, root, "gold_publish")
     p.silver_build(REPORT_BATCH)
     written = p.gold_publish(REPORT_BATCH)
@@ -401,6 +458,7 @@ def gold_publish_job(spark, root):
 
 
 def enrich_feedback_job(spark, root):
+    """The enriched ticket table after enriching every current ticket."""
     p, _ = _loaded(spark, root, "enrich_feedback")
     p.silver_build(REPORT_BATCH)
     p.enrich_feedback(REPORT_BATCH)
@@ -427,6 +485,7 @@ def _full_run(spark, root, job):
 
 
 def quality_report_job(spark, root):
+    """The five quality results appended for the report batch."""
     p = _full_run(spark, root, "quality_report")
     out = p.quality_report(REPORT_BATCH)
     p.audit.flush()
@@ -434,6 +493,7 @@ def quality_report_job(spark, root):
 
 
 def run_summary_job(spark, root):
+    """Row counts of the six gold tables appended to the run summary."""
     p = _full_run(spark, root, "run_summary")
     out = p.run_summary(REPORT_BATCH)
     p.audit.flush()
@@ -476,12 +536,14 @@ def batch_rerun_restart_job(spark, root, stop_drop_index: int | None = None, sto
 
 
 def gold_after_each_drop_job(spark, root):
+    """Daily product metrics as they stood after each landing time, in one plan."""
     from driftline.plans.history import daily_metrics_history
 
     return daily_metrics_history(_bronze_like(spark, root, "app_events"), _bronze_like(spark, root, "subscriptions"))
 
 
 def gold_incremental_upsert_job(spark, root):
+    """Feature adoption upserted on its grain after every drop; groups emptied later keep stale values."""
     from driftline.plans.history import incremental_feature_adoption
 
     p, _ = _pipeline(spark, root, "gold_incremental_upsert")
@@ -489,6 +551,7 @@ def gold_incremental_upsert_job(spark, root):
 
 
 def incremental_enrichment_job(spark, root):
+    """Enrichment after each drop that classifies only new or changed tickets; the final table."""
     from driftline.plans.history import incremental_enrichment
 
     p, _ = _pipeline(spark, root, "incremental_enrichment")

@@ -93,3 +93,25 @@ def test_invalid_update_keeps_older_valid_version(spark):
     assert row["plan_tier"] == "trial" and row["monthly_recurring_revenue"] == 0
     assert [r["_validation_errors"] for r in quarantine.collect()] == ["invalid_enum:plan_tier=pro"]
     assert silver.schema["monthly_recurring_revenue"].metadata["description"]
+
+
+def test_silver_users_hold_no_raw_personal_data(spark):
+    from driftline.contracts import USERS_WORKSPACES
+    from driftline.operators.checks import pii_leak_check
+    from tests.feeds import user
+
+    # made-up people for the test
+    raw = [user("U1", email=" Ada.Lovelace@Example.com", full_name="Ada Lovelace"),
+           user("U2", email="@nodomain", full_name="Grace  Hopper"),
+           user("U3", email="no-at-sign", full_name="李 小龙"),
+           user("U4", email="a@b@c", full_name="Émile Zola", role="Editor")]
+    bronze = S.stamp_drop(feed_frame(spark, "users_workspaces", raw), USERS_WORKSPACES)
+    silver, quarantine = S.build_silver(bronze, "users_workspaces")
+    rows = {r.user_id: r for r in silver.collect()}
+    assert {u: (r.email, r.full_name) for u, r in rows.items()} == {
+        "U1": (" ***@Example.com", "user_u1"), "U2": ("u***@nodomain", "user_u2"), "U3": ("", "user_u3")}
+    assert [r.user_id for r in quarantine.collect()] == ["U4"]  # 'Editor' fails the role enum, kept raw
+    [check] = pii_leak_check(silver).collect()
+    assert (check.rows_checked, check.leaking_rows, check.status) == (3, 0, "PASS")
+    raw_values = {v for r in raw for v in (r["email"], r["full_name"])}
+    assert not raw_values & {v for r in silver.collect() for v in (r.email, r.full_name)}

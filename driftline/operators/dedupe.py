@@ -1,19 +1,20 @@
 """Latest version per key.
 
-The winner of each key group is the greatest ordering struct, found with
-``max(struct(...))``.  Unlike ``row_number()`` over a window, this aggregate is
-combined map-side, so a hot key (or the one group of NULL keys) is reduced in
-every input task before the shuffle and never lands whole in one task.
+The winner of each key group is the first row of ``row_number()`` over the key,
+ordered by the ordering columns and then the whole row, all descending with NULL
+lowest.  Spark plans this filter as a partial ``WindowGroupLimit`` before the
+shuffle, so every input task forwards at most one row per key: a hot key (or the
+one group of NULL keys) is reduced map-side and never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WINNER = "_winner"
+RANK = "_rank"
 
 
 def latest_per_key(
@@ -30,9 +31,6 @@ def latest_per_key(
     """
     payload = [c for c in (payload if payload is not None else df.columns) if c not in order]
     rest = [c for c in df.columns if c not in order and c not in payload]
-    ranked: list[Column] = [F.col(c) for c in list(order) + list(payload) + rest]
-    struct = F.struct(*ranked)
-    winners = df.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(
-        F.max(struct).alias(WINNER)
-    )
-    return winners.select(*[F.col(f"{WINNER}.{c}").alias(c) for c in df.columns])
+    ranking = [F.col(c).desc_nulls_last() for c in list(order) + list(payload) + rest]
+    w = Window.partitionBy(*keys).orderBy(*ranking)
+    return df.withColumn(RANK, F.row_number().over(w)).filter(F.col(RANK) == 1).drop(RANK)

@@ -253,7 +253,7 @@ class Pipeline:
         """Silver from the whole bronze history; quarantine for the drops landed in this run
         (validation is row-local, so other drops' quarantine partitions cannot change)."""
         seen = Observation(f"in_{entity}_{id(bronze)}")
-        spread = S.spread(bronze)
+        spread = S.spread(bronze, contract(entity).primary_key)
         counted = spread.observe(seen, F.count(F.lit(1)).alias("rows"))
         silver_df, _ = S.build_silver(counted, entity, as_of, spread_input=False)
         q_input = bronze.filter(F.col(S.BATCH).isin(*sorted(fresh))) if fresh else spread

@@ -8,6 +8,7 @@ update leaves the older valid version current.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,16 +64,17 @@ def _cleanse(entity: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Redistribute rows when the scan yields fewer tasks than the cluster has cores.
 
     Validation is CPU-bound per row.  A large input read from many files already has
     more splits than cores and is left alone; a few big row groups would otherwise
-    leave most cores idle.
+    leave most cores idle.  Spreading by the key's hash lets the later latest-per-key
+    step reuse this partitioning instead of shuffling again.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
@@ -98,7 +100,7 @@ def build_silver(
         F.col(SOURCE_FILE) if SOURCE_FILE in bronze.columns else F.lit(feed.source_file).alias(SOURCE_FILE),
         F.col(LOADED),
     )
-    valid, invalid = split_valid_invalid(spread(src) if spread_input else src, feed)
+    valid, invalid = split_valid_invalid(spread(src, feed.primary_key) if spread_input else src, feed)
     latest = latest_per_key(valid, feed.primary_key, [LOADED, BATCH], feed.column_names)
     typed = project_contract(_cleanse(entity, latest), feed, [BATCH, LOADED])
     if entity == "support_feedback":

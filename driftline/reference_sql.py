@@ -450,3 +450,53 @@ BRONZE_INGEST_SQL = (
     "FROM app_events")
 LATE_ARRIVAL_REPLAY_SQL = DAILY_PRODUCT_METRICS_SQL
 BATCH_RERUN_RESTART_SQL = DAILY_PRODUCT_METRICS_SQL
+
+
+def _check(name: str, target: str, status: str, observed: str, details: str, source: str) -> str:
+    return (f"SELECT '{name}' AS check_name, '{target}' AS target_name, {status} AS status, {observed} "
+            f"AS observed_value, {_q(details)} AS details FROM ({source})")
+
+
+PRIMARY_KEY_UNIQUENESS_CHECK_SQL = with_silver("users_workspaces") + _check(
+    "primary_key_uniqueness", "silver_users_workspaces", "CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END",
+    "CAST(n AS VARCHAR)", "key values occurring more than once on user_id",
+    "SELECT count(*) AS n FROM (SELECT user_id FROM silver_users_workspaces GROUP BY 1 HAVING count(*) > 1)")
+PLAN_TIER_ENUM_CHECK_SQL = with_silver("subscriptions") + _check(
+    "plan_tier_enum", "silver_subscriptions", "CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END", "CAST(n AS VARCHAR)",
+    "rows outside starter, professional, enterprise, trial",
+    "SELECT count_if(plan_tier IS NULL OR plan_tier NOT IN ('starter', 'professional', 'enterprise', 'trial')) "
+    "AS n FROM silver_subscriptions")
+INVALID_EVENT_NAME_CHECK_SQL = _check(
+    "invalid_event_name", "quarantine_app_events", "CASE WHEN n > 0 THEN 'WARN' ELSE 'PASS' END",
+    "CAST(n AS VARCHAR)", "quarantined event rows, all drops and reasons",
+    f"SELECT count(*) AS n FROM ({checked(EV)}) WHERE len(_errs) > 0")
+PUBLISH_RECONCILIATION_CHECK_SQL = with_silver("app_events") + _check(
+    "publish_metric_reconciliation", "gold_daily_product_metrics",
+    "CASE WHEN abs(s - g) <= 0 THEN 'PASS' ELSE 'FAIL' END", "'silver=' || s || ',gold=' || g", "tolerance 0",
+    "SELECT count_if(event_name = 'publish') AS s, count_if(event_name = 'publish') AS g FROM silver_app_events")
+NULL_SUMMARY_FIELDS_CHECK_SQL = with_silver("support_feedback") + ", " + _ENRICHED + _check(
+    "null_summary_fields", "silver_support_feedback_enriched",
+    "CASE WHEN a = 0 AND b = 0 AND c = 0 THEN 'PASS' ELSE 'FAIL' END",
+    "'summary=' || a || ',topic=' || b || ',sentiment=' || c", "rows whose value is NULL or only whitespace",
+    f"SELECT count_if({blank('summary')}) AS a, count_if({blank('topic')}) AS b, "
+    f"count_if({blank('sentiment')}) AS c FROM enriched")
+PROVIDER_ENRICH_SQL = with_silver("support_feedback") + ", " + _ENRICHED + (
+    "SELECT ticket_id, topic, summary, sentiment, confidence, severity_hint FROM enriched")
+
+
+def _silver_counts(entity: str) -> str:
+    f = FEEDS[entity]
+    return (f"SELECT '{entity}' AS entity, CAST((SELECT count(*) FROM {entity}) AS BIGINT) AS input_rows, "
+            f"CAST((SELECT count(*) FROM ({silver(entity)})) AS BIGINT) AS silver_rows, "
+            f"CAST((SELECT count(*) FROM ({checked(f)}) WHERE len(_errs) > 0) AS BIGINT) AS quarantined_rows")
+
+
+SILVER_BUILD_SQL = " UNION ALL ".join(_silver_counts(e) for e in FEEDS)
+GOLD_PUBLISH_SQL = (
+    f"SELECT 'gold_daily_product_metrics' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM ({DAILY_PRODUCT_METRICS_SQL}) UNION ALL "
+    f"SELECT 'gold_activation_funnel', CAST(count(*) AS BIGINT) FROM ({ACTIVATION_FUNNEL_SQL}) UNION ALL "
+    f"SELECT 'gold_feature_adoption', CAST(count(*) AS BIGINT) FROM ({FEATURE_ADOPTION_SQL}) UNION ALL "
+    f"SELECT 'gold_workspace_retention', CAST(count(*) AS BIGINT) FROM ({WORKSPACE_RETENTION_SQL}) UNION ALL "
+    f"SELECT 'gold_experiment_readout', CAST(count(*) AS BIGINT) FROM ({EXPERIMENT_READOUT_SQL}) UNION ALL "
+    f"SELECT 'gold_support_topic_trends', CAST(count(*) AS BIGINT) FROM ({SUPPORT_TOPIC_TRENDS_SQL})")

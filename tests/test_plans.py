@@ -10,7 +10,8 @@ from driftline.reference_sql import all_reference_sql
 
 READ_ONLY = sorted(n for n in all_reference_sql()
                    if n not in {"gold_incremental_upsert", "incremental_enrichment", "late_arrival_replay",
-                                "batch_rerun_restart", "bronze_ingest"})
+                                "batch_rerun_restart", "bronze_ingest", "silver_build", "gold_publish",
+                                "provider_enrich"})
 
 
 def plan_text(df) -> str:

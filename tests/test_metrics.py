@@ -89,3 +89,25 @@ def test_spellings_form_separate_groups(spark):
     names = sorted(r["event_name"] for r in metrics.feature_adoption(ev).collect())
     assert names == [" publish", "publish"]
     assert metrics.feature_adoption(ev).agg(F.sum("event_count")).first()[0] == ev.count()
+
+
+def test_approximate_counts_within_their_bound(spark, data_dir):
+    from driftline import jobs
+
+    root = f"{data_dir}/sf0.01"
+
+    def close(a, b):
+        return abs(a - b) <= max(2, 0.05 * b)
+
+    exact = {r.metric_date: r for r in jobs.daily_product_metrics_job(spark, root).collect()}
+    approx = {r.metric_date: r for r in jobs.approx_daily_active_job(spark, root).collect()}
+    assert set(exact) == set(approx)
+    assert all(close(approx[d].approx_active_users, exact[d].active_users)
+               and close(approx[d].approx_active_workspaces, exact[d].active_workspaces)
+               and approx[d].publish_events == exact[d].publish_events for d in exact)
+    fe = {(r.metric_date, r.event_name): r for r in jobs.feature_adoption_job(spark, root).collect()}
+    fa = {(r.metric_date, r.event_name): r for r in jobs.approx_feature_adoption_job(spark, root).collect()}
+    assert set(fe) == set(fa)
+    assert all(close(fa[k].approx_unique_users, fe[k].unique_users)
+               and close(fa[k].approx_unique_workspaces, fe[k].unique_workspaces)
+               and fa[k].event_count == fe[k].event_count for k in fe)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions import is_blank
+from driftline.operators.attach import attach_one_row
 
 CHECK_COLUMNS = ("check_name", "target_name", "status", "observed_value", "details")
 PLAN_TIERS = ("starter", "professional", "enterprise", "trial")
@@ -103,7 +104,7 @@ def metric_reconciliation(component: DataFrame, component_col: str, expected: Da
     """component_total = sum of ``component_col`` (0 if empty) against the rows of ``expected``."""
     comp = component.agg(F.coalesce(F.sum(component_col), F.lit(0)).cast("bigint").alias("component_total"))
     exp = expected.agg(F.count(F.lit(1)).cast("bigint").alias("expected_total"))
-    both = comp.crossJoin(exp)  # two one-row aggregates
+    both = attach_one_row(comp, exp)
     return both.select(
         "component_total", "expected_total", F.lit(tolerance).cast("bigint").alias("tolerance"),
         (F.abs(F.col("component_total") - F.col("expected_total")) <= tolerance).alias("passed"),
@@ -116,7 +117,7 @@ def publish_reconciliation(silver_events: DataFrame, daily: DataFrame, tolerance
                            target: str = "gold_daily_product_metrics") -> DataFrame:
     silver = silver_events.agg(F.count_if(F.col("event_name") == "publish").cast("bigint").alias("s"))
     gold = daily.agg(F.coalesce(F.sum("publish_events"), F.lit(0)).cast("bigint").alias("g"))
-    both = silver.crossJoin(gold)
+    both = attach_one_row(silver, gold)
     observed = F.concat(F.lit("silver="), F.col("s").cast("string"), F.lit(",gold="), F.col("g").cast("string"))
     return _result(both, "publish_metric_reconciliation", target,
                    F.when(F.abs(F.col("s") - F.col("g")) <= tolerance, "PASS").otherwise("FAIL"), observed,

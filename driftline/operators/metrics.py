@@ -2,8 +2,8 @@
 
 Plans are shaped for large, skewed event volumes: multi-stage distinct counts are
 reduced to one row per (group, id) before counting, goal events are reduced per
-user before the join with assignments, and the only broadcast is the one-row
-subscription snapshot.
+user before the join with assignments, and the one-row subscription snapshot is
+attached as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions import ratio_half_up
+from driftline.operators.attach import attach_one_row
 
 # Activation funnel stages: output column -> event name.  Stages are counted independently.
 FUNNEL_STAGES = (
@@ -60,8 +61,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
 def daily_product_metrics(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Daily activity, each day stamped with the current subscription snapshot."""
     snapshot = subscription_snapshot(subscriptions)
-    # The snapshot is a global aggregate: exactly one row, so broadcasting it is bounded.
-    return daily_activity(events).crossJoin(F.broadcast(snapshot))
+    return attach_one_row(daily_activity(events), snapshot)
 
 
 def activation_funnel(events: DataFrame, stages: Sequence[tuple[str, str]] = FUNNEL_STAGES) -> DataFrame:

@@ -178,18 +178,18 @@ class Pipeline:
         for a drop id seen in some feed but without rows in this one.
         """
         started = utc_now()
-        per_feed = []
-        for entity in ENTITIES:
-            stamped = S.stamp_drop(self.feed(entity), contract(entity))
-            self.store.write_partitions(bronze_name(entity), stamped)
-            per_feed.append(self.bronze(entity).groupBy(S.BATCH).agg(F.count(F.lit(1)).alias("n"))
-                            .select(F.lit(entity).alias("entity"), "*"))
+
+        def land(entity: str) -> None:
+            self.store.write_partitions(bronze_name(entity), S.stamp_drop(self.feed(entity), contract(entity)))
+
+        run_parallel([lambda e=e: land(e) for e in ENTITIES])
+        per_feed = [self.bronze(e).groupBy(S.BATCH).agg(F.count(F.lit(1)).alias("n"))
+                    .select(F.lit(e).alias("entity"), "*") for e in ENTITIES]
         counts = per_feed[0]
         for p in per_feed[1:]:
             counts = counts.unionByName(p)
         drops = counts.select(S.BATCH).distinct()
-        feeds = self.spark.createDataFrame([(e,) for e in ENTITIES], "entity string")
-        grid = feeds.crossJoin(drops)  # feeds x drop ids: five rows per delivered drop
+        grid = drops.select(F.explode(F.array(*[F.lit(e) for e in ENTITIES])).alias("entity"), S.BATCH)
         ended = utc_now()
         rows = grid.join(counts, ["entity", S.BATCH], "left").select(
             F.concat(F.lit("bronze_"), F.col("entity")).alias("step_name"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.contracts import FeedContract, contract
+from driftline.operators.attach import attach_one_row
 from driftline.functions import (
     fingerprint,
     mask_email,
@@ -112,7 +113,7 @@ def build_silver(
         silver = typed.withColumn(UPDATED, F.lit(updated_at).cast("timestamp"))
     else:
         as_of = src.agg(F.max(LOADED).alias(UPDATED))
-        silver = typed.crossJoin(F.broadcast(as_of))  # one row by construction
+        silver = attach_one_row(typed, as_of)
     quarantine = invalid.select(*feed.column_names, BATCH, SOURCE_FILE, LOADED, ERRORS)
     return silver, quarantine
 

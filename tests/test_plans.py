@@ -34,7 +34,8 @@ def test_projection_reaches_the_scan(spark, data_dir):
     assert read == ["ReadSchema: struct<user_id:string,email:string,batch_id:string>"]
 
 
-def test_snapshot_is_the_only_broadcast_in_daily_metrics(spark, data_dir):
+def test_snapshot_is_a_scalar_subquery_in_daily_metrics(spark, data_dir):
     plan = plan_text(jobs.daily_product_metrics_job(spark, f"{data_dir}/sf0.001"))
-    assert "BroadcastNestedLoopJoin" in plan  # the one-row subscription snapshot
-    assert "CartesianProduct" not in plan
+    assert "Subquery" in plan  # the one-row subscription snapshot, evaluated once
+    for join in ("BroadcastNestedLoopJoin", "CartesianProduct", "BroadcastExchange"):
+        assert join not in plan

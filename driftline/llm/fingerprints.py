@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAM = 25
-WINDOW = 100
+GRAM = 16
+WINDOW = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 

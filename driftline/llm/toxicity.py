@@ -84,19 +84,25 @@ class ExampleIndex:
 
 
 def word_counts(text: str | None, known: dict[str, int]) -> Counter:
-    return Counter(w for w in WORD.findall(text.lower()) if w in known) if text else Counter()
+    return Counter(filter(known.__contains__, WORD.findall(text.lower()))) if text else Counter()
 
 
-def telling_words(examples: DataFrame, most: int, least_docs: int = 5, least_chi2: float = 15.0) -> list[str]:
-    """Words whose presence depends on the label by a chi-squared test, the strongest ``most`` of them."""
-    n, positive = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    words = examples.select("label", F.explode(F.array_distinct(F.expr(r"regexp_extract_all(lower(text), '(?U)\\w+', 0)"))).alias("word"))
-    table = words.groupBy("word").agg(F.count("label").alias("seen"), F.sum("label").alias("hit")).where(F.col("seen") >= least_docs)
+def telling_words(examples: DataFrame, most: int, least_texts: int = 6, least_chi2: float = 60.0) -> list[str]:
+    """Words whose presence depends on the label by a chi-squared test, the strongest ``most`` of them.
+
+    Texts are counted by the least hash of their runs of three words, which near copies mostly share: words that only
+    the copies of one text have in common say nothing about others.
+    """
+    texts = examples.select("label", F.expr(r"regexp_extract_all(lower(text), '(?U)\\w+', 0)").alias("words"))
+    runs = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    texts = texts.select("label", F.array_distinct("words").alias("words"), F.array_min(runs).alias("origin"))
+    rows, pos = (F.lit(float(x)) for x in texts.groupBy("origin").agg(F.max("label").alias("label")).agg(
+        F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first())
+    table = (texts.select("label", "origin", F.explode("words").alias("word"))
+             .groupBy("word", "origin").agg(F.max("label").alias("label"))
+             .groupBy("word").agg(F.count("label").alias("seen"), F.sum("label").alias("hit")).where(F.col("seen") >= least_texts))
     seen, hit = F.col("seen").cast("double"), F.col("hit").cast("double")
-    rows, pos = F.lit(float(n)), F.lit(float(positive))
-    chi2 = rows * (hit * rows - seen * pos) ** 2 / (seen * pos * F.greatest((rows - seen) * (rows - pos), F.lit(1.0)))
-    if not 0 < positive < n:
-        return []
+    chi2 = rows * (hit * rows - seen * pos) ** 2 / F.nullif(seen * pos * (rows - seen) * (rows - pos), F.lit(0.0))
     strong = table.where(chi2 >= least_chi2).orderBy(chi2.desc(), "word").limit(most)
     return [r["word"] for r in strong.select("word").collect()]
 
@@ -110,7 +116,7 @@ def document_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
         for batch in batches:
             for text in batch["text"].array:
                 if isinstance(text, str):
-                    seen.update(known.keys() & set(WORD.findall(text.lower())))
+                    seen.update(set(filter(known.__contains__, WORD.findall(text.lower()))))
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": "object", "n": "int64"})
 
     found = docs.select(F.col("text").cast("string")).mapInPandas(count, "word string, n long")

@@ -11,9 +11,12 @@ joins every piece with its run.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -23,37 +26,81 @@ from pyspark.sql import functions as F
 from driftline.llm.scratch import stored
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker remembers, about 200 bytes each.
+CACHED_WORDS = 1_200_000
 ROWS_TO_NUMBER_AT_ONCE = 50_000
 
 
+class WordCoder:
+    """Token ids of texts, for a tokenizer that lower-cases and whose tokens never hold white space.
+
+    Such a tokenizer treats every word by itself, and letters apart from the marks that follow them.  Each
+    distinct word is therefore encoded once, and remembered for the texts to come.
+    """
+
+    BETWEEN = "\x01"
+    LETTERS_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]+)")
+
+    def __init__(self, tokenizer_file: str) -> None:
+        from tokenizers import Tokenizer, normalizers
+
+        self.any = Tokenizer.from_file(tokenizer_file)
+        self.latin = Tokenizer.from_file(tokenizer_file)
+        self.latin.normalizer = normalizers.Sequence([])  # lower-case Latin letters are normal already
+        self.any.encode_special_tokens = self.latin.encode_special_tokens = True
+        self.mark = self.any.encode(self.BETWEEN, add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {"": b""}
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; NULL has none."""
+        texts = [(t or "").replace("\u03a3", "\u03c3").lower().replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        self.learn(set().union(*[filterfalse(self.known.__contains__, words) for words in texts]))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+    def learn(self, new: set[str]) -> None:
+        parts = [(w, m[1], m[2]) for w in new if (m := self.LETTERS_MARKS.fullmatch(w))]
+        single = new.difference(w for w, _, _ in parts).union(x for part in parts for x in part[1:]).difference(self.known)
+        odd = [w for w in single if self.BETWEEN in w]
+        single.difference_update(odd)
+        for word in odd:
+            self.known[word] = np.array(self.any.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        latin = [w for w in single if w.isascii() or max(w) < "\u0250"]
+        for tokenizer, words in ((self.latin, latin), (self.any, list(single.difference(latin)))):
+            if words:
+                ids = np.array(tokenizer.encode_batch_fast([f" {self.BETWEEN} ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+                ends, raw = np.flatnonzero(ids == self.mark[0]).tolist(), ids.tobytes()
+                self.known.update(zip(words, [raw[4 * a + 4:4 * b] for a, b in zip([-1, *ends], [*ends, len(ids)], strict=True)], strict=True))
+        for word, letters, marks in parts:
+            self.known[word] = self.known[letters] + self.known[marks]
+
+
+@cache
+def word_coder(tokenizer_file: str) -> WordCoder:
+    """One coder for each file and Python worker."""
+    return WordCoder(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise whole texts and cut them into pieces: doc_id, piece, start, length, ids_crc32.
 
     A text's ids end with ``end_id``.  Only longer documents are cut, every ``capacity`` tokens.
-    ``ids_crc32`` is taken over the ids as little-endian unsigned 32-bit numbers.  White space separates
-    tokens, so each distinct word is encoded once and looked up from then on.
+    ``ids_crc32`` is taken over the ids as little-endian unsigned 32-bit numbers.  The tokenizer must be of
+    the kind that :class:`WordCoder` takes.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        end, size, known = np.uint32(end_id).tobytes(), 4 * capacity, {}
+        coder, end, size = word_coder(tokenizer_file), np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True):
-                words = text.replace("\n", " ").split(" ") if isinstance(text, str) else []
-                if new := list(set(words).difference(known)):
-                    if len(known) > CACHED_WORDS:
-                        known, new = {}, list(set(words))
-                    coded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                    known.update((w, np.asarray(x.ids, dtype="<u4").tobytes()) for w, x in zip(new, coded, strict=True))
-                ids = b"".join([known[w] for w in words]) + end
-                for piece, at in enumerate(range(0, len(ids), size)):
-                    part = ids[at:at + size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for at in range(0, len(batch), 500):
+                some = batch.iloc[at:at + 500]
+                for doc_id, ids in zip(some["doc_id"].array, coder.ids([t if isinstance(t, str) else None for t in some["text"].array]), strict=True):
+                    ids += end
+                    for piece, start in enumerate(range(0, len(ids), size)):
+                        part = ids[start:start + size]
+                        rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECE)

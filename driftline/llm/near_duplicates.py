@@ -7,8 +7,11 @@ each.  Two documents agree in a coordinate with a probability equal to their wei
 
 Documents whose signatures agree in a whole band are candidates.  A band's documents are not paired among
 themselves: each is compared with the band's leader, exactly, on the full multisets.  Where a band still
-holds documents of several classes afterwards, the documents outside its leader's class are compared with
-the others too, so that no link is lost.  Exact copies take part once.
+holds documents of several classes afterwards, those outside its leader's class are compared with up to
+``MORE_LEADERS`` others of it, drawn anew for each band: with all of them in bands of that size, and in larger
+bands with so many over all shared bands that a document alike to a tenth of them is missed once in a
+million times.  The work thus grows with the documents and not with the square of a group.  Exact copies
+take part once.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.llm.scratch import stored
@@ -26,6 +29,7 @@ from driftline.llm.scratch import stored
 WORDS = 5
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
+MORE_LEADERS = 16
 #: Darts that fill all coordinates in nearly every case; a document lacking some throws more.
 DARTS = COORDINATES * (np.log(COORDINATES) + 3)
 
@@ -168,8 +172,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     leading = own.where("a = b").select("band", F.col("class").alias("leading"))
     own = stored(own.join(leading, "band"), "bands_by_class")
     outside = own.where("class != leading").select("band", F.col("b").alias("x"), F.col("class").alias("x_class"))
-    others = own.select("band", F.col("b").alias("y"), "class", F.col("a").alias("leader"))
-    more = (outside.join(others, "band").where("x_class != class and y != leader")
+    order = Window.partitionBy("band").orderBy(F.xxhash64("b", "band"), "b")
+    others = (own.withColumn("_order", F.row_number().over(order)).where(F.col("_order") <= MORE_LEADERS)
+              .select("band", F.col("b").alias("y"), "class"))
+    more = (outside.join(others, "band").where("x_class != class")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     further = stored(alike(more, texts, similarity), "further_links")
     if not further.isEmpty():
@@ -186,8 +192,6 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one document of each class of :func:`duplicate_classes`, and of repeated rows one."""
-    from pyspark.sql import Window
-
     kept = duplicate_classes(docs, similarity).where("kept").select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
     keyed = docs.withColumn("_text_key", text_key(F.col("text")))
     keyed = keyed.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")

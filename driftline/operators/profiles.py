@@ -37,16 +37,27 @@ def late_event_profile(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_error_breakdown(quarantine: DataFrame) -> DataFrame:
-    """Per (entity, drop, error code): rows with the code, distinct offending values."""
+def quarantined_values(quarantine: DataFrame) -> DataFrame:
+    """Per (entity, drop, error code, offending value): rows; the value is NULL for codes without one."""
     codes = quarantine.select(
         "entity", "batch_id", F.explode(F.array_distinct(F.split("validation_errors", ";"))).alias("_e")
     )
     code = F.split("_e", "=", 2)
-    return codes.groupBy("entity", "batch_id", code[0].alias("error_code")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("error_rows"),
-        F.count_distinct(F.when(F.size(code) > 1, code[1])).cast("bigint").alias("distinct_values"),
-    )
+    value = F.when(F.size(code) > 1, code[1])
+    return codes.groupBy("entity", "batch_id", code[0].alias("error_code"), value.alias("value")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("error_rows"))
+
+
+def combined_breakdown(values: DataFrame) -> DataFrame:
+    """Add up :func:`quarantined_values` of any number of parts: rows and distinct values per code."""
+    return values.groupBy("entity", "batch_id", "error_code").agg(
+        F.sum("error_rows").cast("bigint").alias("error_rows"),
+        F.count_distinct("value").cast("bigint").alias("distinct_values"))
+
+
+def quarantine_error_breakdown(quarantine: DataFrame) -> DataFrame:
+    """Per (entity, drop, error code): rows with the code, distinct offending values."""
+    return combined_breakdown(quarantined_values(quarantine))
 
 
 def quarantine_volume(quarantine: DataFrame) -> DataFrame:

@@ -253,11 +253,10 @@ class Pipeline:
         """Silver from the whole bronze history; quarantine for the drops landed in this run
         (validation is row-local, so other drops' quarantine partitions cannot change)."""
         seen = Observation(f"in_{entity}_{id(bronze)}")
-        spread = S.spread(bronze, contract(entity).primary_key)
-        counted = spread.observe(seen, F.count(F.lit(1)).alias("rows"))
-        silver_df, _ = S.build_silver(counted, entity, as_of, spread_input=False)
-        q_input = bronze.filter(F.col(S.BATCH).isin(*sorted(fresh))) if fresh else spread
-        _, quarantine_df = S.build_silver(q_input, entity, as_of, spread_input=False)
+        counted = bronze.observe(seen, F.count(F.lit(1)).alias("rows"))
+        silver_df, _ = S.build_silver(counted, entity, as_of)
+        q_input = bronze.filter(F.col(S.BATCH).isin(*sorted(fresh))) if fresh else bronze
+        _, quarantine_df = S.build_silver(q_input, entity, as_of)
         q = self.store.write_partitions(quarantine_name(entity), quarantine_df)
         s = self.store.replace(silver_name(entity), silver_df)
         return s, q, int(seen.get["rows"])
@@ -273,8 +272,8 @@ class Pipeline:
         rows = bronze.filter(F.col(S.BATCH).isin(*drops))
         seen = Observation(f"in_{entity}_{id(rows)}")
         counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-        winners, _ = S.build_silver(counted, entity, as_of, spread_input=False, stamp=False)
-        _, quarantine_df = S.build_silver(rows, entity, as_of, spread_input=False, stamp=False)
+        winners, _ = S.build_silver(counted, entity, as_of, stamp=False)
+        _, quarantine_df = S.build_silver(rows, entity, as_of, stamp=False)
         feed = contract(entity)
         kept = current.drop(S.UPDATED)
         merged = latest_per_key(kept.unionByName(winners), feed.primary_key, [S.LOADED, S.BATCH])

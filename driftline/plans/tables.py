@@ -5,8 +5,9 @@
   marker is current.  A stopped write leaves no partial table visible, and a table
   can be rebuilt from itself (upsert) because readers never see a half-written one.
 * Drop-partitioned tables (bronze, quarantine) are partitioned by ``_batch_id`` and
-  written with dynamic partition overwrite, so rerunning a drop replaces exactly
-  that drop's partition.
+  written with dynamic partition overwrite.  Below a drop, ``_part`` says which write
+  brought the rows: rerunning a batch load replaces the drop's batch part, and a
+  repeated micro-batch replaces its own rows only.
 * Logs (audit, quality results, run summary) are append-only with a fixed schema.
 
 File-system calls go through Hadoop's FileSystem API, so roots may be on any
@@ -15,6 +16,8 @@ cluster file system.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +80,12 @@ class TableStore:
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
+    def read_versions(self, name: str) -> Iterator[DataFrame]:
+        """Complete versions still kept, the current one first."""
+        for v in reversed(self._versions(name)):
+            if self._exists(f"{self._version_path(name, v)}/_SUCCESS"):
+                yield self.spark.read.parquet(self._version_path(name, v))
+
     def replace(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the new current version; returns the rows written (observed, not recounted)."""
         versions = self._versions(name)
@@ -86,18 +95,18 @@ class TableStore:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         made = self._made_versions.setdefault(name, [])
         made.append(path)
-        # Versions this store wrote earlier in the same run and that are now two behind are
-        # removed; the previous version stays for readers still holding it.
-        while len(made) > 2:
+        # Versions this store wrote earlier in the same run and that are now three behind are
+        # removed; the previous ones stay for readers still holding them and for repeated epochs.
+        while len(made) > 3:
             self._delete(made.pop(0))
         return int(obs.get["rows"])
 
     # ---- drop-partitioned tables ---------------------------------------------------
-    def write_partitions(self, name: str, df: DataFrame, partition_col: str = "_batch_id") -> int:
-        """Replace the partitions present in ``df``; others stay.  Returns rows written."""
+    def write_partitions(self, name: str, df: DataFrame, partition_col: str = "_batch_id", part: str = "batch") -> int:
+        """Replace this ``part`` of the partitions present in ``df``; others stay.  Returns rows written."""
         obs = Observation(f"rows_{name}_{id(df)}")
-        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(self.path(name)))
+        (df.withColumn("_part", F.lit(part)).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col, "_part").parquet(self.path(name)))
         return int(obs.get["rows"])
 
     def partition_values(self, name: str, partition_col: str = "_batch_id") -> set[str]:

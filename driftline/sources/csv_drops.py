@@ -16,19 +16,38 @@ from driftline.contracts import contract
 MULTILINE_FEEDS = {"support_feedback"}
 
 
+def files_by_header(spark: SparkSession, root: str, source_file: str) -> dict[str, list[str]]:
+    """Paths of a feed's files, by their header line: drops may order or omit columns differently."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/{source_file}")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    paths = [status.getPath().toString() for status in found or []]
+    if not paths:
+        return {}
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("at"),
+                                          F.monotonically_increasing_id().alias("line"), "value")
+    first = lines.where("at = 0").groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    headers: dict[str, list[str]] = {}
+    for row in first.collect():  # one row for each file
+        headers.setdefault(row["header"], []).append(row["path"])
+    return headers
+
+
 def read_csv_drops(spark: SparkSession, root: str, entity: str, multiline: bool | None = None) -> DataFrame:
     """All drops of one feed under ``root``, with ``batch_id`` from the folder name.
 
-    A drop folder without the feed's file contributes no rows.
+    Every file's columns go by its own header.  A drop folder without the feed's file contributes no
+    rows, and a feed that no drop has is an empty table.
     """
     feed = contract(entity)
-    pattern = f"{root.rstrip('/')}/*/{feed.source_file}"
     ml = entity in MULTILINE_FEEDS if multiline is None else multiline
-    raw = (spark.read.option("header", True).option("multiLine", ml).option("quote", '"')
-           .option("escape", '"').option("mode", "FAILFAST").option("encoding", "UTF-8")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(pattern))
-    cols = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in raw.columns else F.lit("").alias(c)
-            for c in feed.column_names]
     folder = F.regexp_extract(F.col("_metadata.file_path"), rf"/([^/]+)/{feed.source_file}$", 1)
-    return raw.select(*cols, folder.alias("batch_id"))
+    out = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*feed.column_names, "batch_id"]))
+    for paths in files_by_header(spark, root, feed.source_file).values():
+        raw = (spark.read.option("header", True).option("multiLine", ml).option("quote", '"')
+               .option("escape", '"').option("mode", "FAILFAST").option("encoding", "UTF-8")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(paths))
+        cols = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in raw.columns else F.lit("").alias(c)
+                for c in feed.column_names]
+        out = out.unionByName(raw.select(*cols, folder.alias("batch_id")))
+    return out

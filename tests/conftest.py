@@ -3,6 +3,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
@@ -16,11 +17,11 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        # Tests run on one machine; a cluster names a shared folder instead.
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        # Tests run on one machine; a cluster names a shared folder instead.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 

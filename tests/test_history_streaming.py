@@ -73,3 +73,32 @@ def test_streams_survive_restart(spark, feeds, tmp_root):
     fa_wh = f"{tmp_root}/fa"
     SJ.stream_feature_adoption(spark, landing, fa_wh, max_files_per_trigger=1)
     assert rows(TableStore(spark, fa_wh).read("gold/feature_adoption")) == rows(jobs.feature_adoption_job(spark, feeds))
+
+
+def test_drop_split_over_micro_batches_arrives_whole(spark, tmp_root):
+    events = [r for r in scenario.drops()["app_events"] if r["batch_id"] == scenario.D1]
+    landing, wh = f"{tmp_root}/landing", f"{tmp_root}/warehouse"
+    df = feed_frame(spark, "app_events", events).select(*landing_schema("app_events").names)
+    for row in events:  # one file for each row
+        (df.where(F.col("event_id").eqNullSafe(row["event_id"])).dropDuplicates().coalesce(1).write.mode("append")
+           .partitionBy("batch_id").parquet(f"{landing}/app_events"))
+    landed = spark.read.parquet(f"{landing}/app_events").count()
+    bronze = SJ.stream_bronze(spark, landing, wh, ["app_events"], max_files_per_trigger=2)
+    assert bronze.count() == landed
+    monitor = SJ.stream_quarantine_monitor(spark, landing, f"{tmp_root}/monitor", 0.05, ["app_events"], 2)
+    whole = SJ.stream_quarantine_monitor(spark, landing, f"{tmp_root}/whole", 0.05, ["app_events"], 1000)
+    assert rows(monitor) == rows(whole)
+
+
+def test_repeated_epoch_sees_the_same_change(spark, tmp_root):
+    from driftline.streaming import drops as D
+
+    store = TableStore(spark, tmp_root)
+    events = scenario.drops()["app_events"]
+    first, second = (feed_frame(spark, "app_events", [r for r in events if (r["batch_id"] == scenario.D1) == early])
+                     for early in (True, False))
+    D.merge_valid(store, "app_events", first, "job-0")
+    _, before = D.merge_valid(store, "app_events", second, "job-1")
+    expected = rows(before)
+    state, again = D.merge_valid(store, "app_events", second, "job-1")
+    assert rows(again) == expected != rows(state)

@@ -1,5 +1,7 @@
 """Batch job laws: reruns change nothing, drop-by-drop equals all-at-once, restarts converge."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +133,16 @@ def test_snapshot_replace_is_versioned(spark, tmp_root):
     store.replace("t", spark.range(3))
     store.replace("t", store.read("t").union(spark.range(3, 5)))  # a table rebuilt from itself
     assert store.read("t").count() == 5
+
+
+def test_csv_columns_go_by_each_files_header(spark, tmp_root):
+    from driftline.sources.csv_drops import read_csv_drops
+
+    for drop, text in (("d1", "experiment_id,user_id,variant\nEXP1,U1,control\n"),
+                       ("d2", "variant,experiment_id,user_id\nvariant_a,EXP2,U2\n")):
+        os.makedirs(f"{tmp_root}/{drop}")
+        with open(f"{tmp_root}/{drop}/experiments.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    got = read_csv_drops(spark, tmp_root, "experiments").select("batch_id", "experiment_id", "user_id", "variant", "assigned_at")
+    assert sorted(map(tuple, got.collect())) == [("d1", "EXP1", "U1", "control", ""), ("d2", "EXP2", "U2", "variant_a", "")]
+    assert read_csv_drops(spark, tmp_root, "subscriptions").count() == 0

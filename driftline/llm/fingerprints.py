@@ -27,7 +27,7 @@ def gram_hashes(text: str, gram: int = GRAM) -> np.ndarray:
         return np.zeros(0, np.uint64)
     # binary steps: the hash of 2n characters comes from two hashes of n characters
     hashes, size, done, out = codes, 1, 0, None
-    power = BASE
+    power = np.array([BASE])  # an array: wrapping around is meant
     while True:
         if gram & size:
             if out is None:

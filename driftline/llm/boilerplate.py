@@ -79,14 +79,14 @@ def recurring_templates(parsed: DataFrame, least_documents: int, least_evidence:
             .groupBy("template", "family").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("template").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("families")))
     words = F.col("template").bitwiseAND(F.lit(255))
-    return seen.where((F.col("families") >= least_documents) & (2 * F.col("families") >= F.col("documents"))
+    return seen.where((F.col("families") >= least_documents) & (4 * (F.col("families") - 1) >= F.col("documents"))
                       & (F.col("families") * words >= least_evidence)).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_evidence: int = 32) -> DataFrame:
     """All rows of ``docs`` with recurring lines and sentences taken out of ``text``.
 
-    A template recurs when at least ``least_documents`` families hold it, at least half as many as documents,
+    A template recurs when at least ``least_documents`` families hold it, more than a quarter as many as documents,
     and its number of words times families is at least ``least_evidence``, so that short sentences need
     more evidence.  Added columns: ``removed_chars``, the code points taken out.
 

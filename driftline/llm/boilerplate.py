@@ -52,18 +52,16 @@ def family(text: str) -> int:
 
 
 def without(text: str, dropped: set[int]) -> str:
-    """``text`` without the units of ``dropped`` templates, and without short units that stand only among such."""
+    """``text`` without the units of ``dropped`` templates, and without up to three short units between two such."""
     parts = BREAK.split(text)
     units, breaks = parts[::2], parts[1::2] + [""]
     gone = [None if (t := template(u)) is None else t in dropped for u in units]
     if True not in gone:
         return text
-    before = None
-    for i, g in enumerate(gone):  # a short unit goes when what surrounds it goes
-        if g is None:
-            after = next((x for x in gone[i + 1:i + 4] if x is not None), None)
-            gone[i] = before is not False and after is not False and (before or after) is True
-        before = gone[i]
+    known = [i for i, g in enumerate(gone) if g is not None]
+    for a, b in zip(known, known[1:]):
+        if gone[a] and gone[b] and b - a <= 4:
+            gone[a + 1:b] = [True] * (b - a - 1)
     out: list[str] = []
     for unit, gap, g in zip(units, breaks, gone, strict=True):
         if not g:

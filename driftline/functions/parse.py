@@ -63,7 +63,7 @@ def parse_bool(c: ColumnOrName) -> Column:
 
 
 PARSERS = {
-    "integer": parse_long,
+    "bigint": parse_long,
     "date": parse_date,
     "timestamp": parse_timestamp,
     "boolean": parse_bool,
@@ -71,6 +71,6 @@ PARSERS = {
 
 
 def typed(c: ColumnOrName, declared: str) -> Column:
-    """The value of ``c`` in its declared contract type (strings pass through)."""
+    """The value of ``c`` as the Spark type ``declared`` (strings pass through)."""
     parser = PARSERS.get(declared)
     return _col(c) if parser is None else parser(c)

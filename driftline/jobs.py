@@ -90,19 +90,19 @@ def text_fingerprint_job(spark, root):
 def sanitize_users_job(spark, root):
     """Raw user rows with email masked, name pseudonymised and channel normalised."""
     f = _feed(spark, root, "users_workspaces")
-    return cleanse.sanitize_users(f).select(*C.USERS_WORKSPACES.column_names, "batch_id")
+    return cleanse.sanitize_users(f).select(*C.USERS_WORKSPACES.schema.names, "batch_id")
 
 
 def normalize_subscriptions_job(spark, root):
     """Raw subscription rows with plan tier and status spellings normalised."""
     f = _feed(spark, root, "subscriptions")
-    return cleanse.normalize_subscriptions(f).select(*C.SUBSCRIPTIONS.column_names, "batch_id")
+    return cleanse.normalize_subscriptions(f).select(*C.SUBSCRIPTIONS.schema.names, "batch_id")
 
 
 def normalize_feedback_job(spark, root):
     """Raw ticket rows with normalised text and comment and the cleaned text's fingerprint."""
     f = _feed(spark, root, "support_feedback")
-    return cleanse.normalize_feedback(f).select(*C.SUPPORT_FEEDBACK.column_names, "batch_id", "feedback_hash")
+    return cleanse.normalize_feedback(f).select(*C.SUPPORT_FEEDBACK.schema.names, "batch_id", "feedback_hash")
 
 
 def classify_feedback_job(spark, root):
@@ -148,7 +148,7 @@ def event_time_buckets_job(spark, root):
 
 def _raw_latest(spark, root, order):
     f = _feed(spark, root, "app_events")
-    return latest_per_key(f, ["event_id"], order, C.APP_EVENTS.column_names)
+    return latest_per_key(f, ["event_id"], order, C.APP_EVENTS.schema.names)
 
 
 def latest_per_key_job(spark, root):
@@ -179,12 +179,12 @@ def duplicate_keys_job(spark, root):
 
 def null_profile_job(spark, root):
     """Blank values per ticket column over all raw rows."""
-    return checks.null_profile(_feed(spark, root, "support_feedback"), C.SUPPORT_FEEDBACK.column_names)
+    return checks.null_profile(_feed(spark, root, "support_feedback"), C.SUPPORT_FEEDBACK.schema.names)
 
 
 def enum_conformance_job(spark, root):
     """Raw subscription rows whose exact plan tier or status is outside its set."""
-    return checks.enum_conformance(_feed(spark, root, "subscriptions"), C.SUBSCRIPTIONS.enums)
+    return checks.enum_conformance(_feed(spark, root, "subscriptions"), C.SUBSCRIPTIONS.enums.items())
 
 
 def bronze_batch_inventory_job(spark, root):
@@ -250,7 +250,7 @@ def quarantine_masked_job(spark, root):
     """Invalid raw user rows with the contract's personal-data columns masked."""
     q = quarantine_table(spark, root, "users_workspaces")
     masked = cleanse.mask_pii(q, C.USERS_WORKSPACES)
-    return masked.select(*C.USERS_WORKSPACES.column_names, F.col(S.BATCH).alias("batch_id"),
+    return masked.select(*C.USERS_WORKSPACES.schema.names, F.col(S.BATCH).alias("batch_id"),
                          validate.ERRORS)
 
 
@@ -472,7 +472,7 @@ def provider_enrich_job(spark, root):
     """The five fields through the Python provider path (keyword provider), written once, read back."""
     p, _ = _pipeline(spark, root, "provider_enrich")
     tickets = silver_input(spark, root, "support_feedback")
-    p.store.replace("work/provider_results", enrich.provider_enrich(tickets, enrich.KeywordProvider))
+    p.store.replace("work/provider_results", enrich.provider_enrich(tickets, enrich.KeywordProvider()))
     return p.store.read("work/provider_results")
 
 

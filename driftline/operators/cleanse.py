@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.contracts import FeedContract
+from driftline.contracts import PERSONAL, FeedContract
 from driftline.functions import (
     fingerprint,
     mask_email,
@@ -52,9 +52,7 @@ def normalize_feedback(df: DataFrame) -> DataFrame:
 def mask_pii(df: DataFrame, contract: FeedContract) -> DataFrame:
     """Mask the contract's PII columns: emails masked, names pseudonymised, others blanked."""
     out = {}
-    for name in contract.pii_columns:
-        if name not in df.columns:
-            continue
+    for name in [f.name for f in contract.schema if f.metadata[PERSONAL] and f.name in df.columns]:
         if name == "email":
             out[name] = mask_email(name)
         elif name == "full_name":
@@ -66,11 +64,9 @@ def mask_pii(df: DataFrame, contract: FeedContract) -> DataFrame:
 
 def project_contract(df: DataFrame, contract: FeedContract, extra: list[str] | None = None) -> DataFrame:
     """The contract's columns in order, each typed by its declaration (failed casts give NULL),
-    with description and PII flag kept as column metadata; then ``extra`` columns unchanged."""
+    with comment and PII flag kept as column metadata; then ``extra`` columns unchanged."""
     cols = []
-    for c in contract.columns:
-        value = typed(c.name, c.type) if c.name in df.columns else F.lit(None).cast(
-            contract.typed_schema()[c.name].dataType
-        )
-        cols.append(value.alias(c.name, metadata=c.metadata()))
+    for f in contract.schema:
+        value = typed(f.name, f.dataType.simpleString()) if f.name in df.columns else F.lit(None).cast(f.dataType)
+        cols.append(value.alias(f.name, metadata=f.metadata))
     return df.select(*cols, *(extra or []))

@@ -1,17 +1,18 @@
 """Support-ticket enrichment: keyword classification, summaries and pluggable providers.
 
 The default classifier is a chain of ``when`` over ``contains`` and runs in the
-JVM.  Other providers are Python callables applied with ``mapInPandas``: one
-provider instance per task, a fixed result schema, and a bounded number of tasks
-so concurrent calls to an external model stay capped.
+JVM.  Other providers are Python callables that answer a batch of tickets, applied
+with ``mapInPandas``; their replies are checked before they become rows.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import time
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -110,11 +111,13 @@ def mock_enrich(df: DataFrame) -> DataFrame:
     )
 
 
-# ---- pluggable providers ------------------------------------------------------------
+# ---- text models outside the JVM -----------------------------------------------------
 
-Provider = Callable[[str, dict], dict]
 CONTEXT_FIELDS = ("priority", "product_area", "resolution_status")
 
+#: Answers a batch of tickets (ticket_id, feedback_text and the context fields): one dict per ticket, in order.
+Provider = Callable[[pd.DataFrame], Sequence[dict]]
+
 
 class KeywordProvider:
     """The keyword rules as a Python provider, for the provider path and for testing it."""
@@ -122,93 +125,97 @@ class KeywordProvider:
     def __init__(self, rules: Sequence[Rule] = RULES, fallback: Rule = FALLBACK, limit: int = 96):
         self.rules, self.fallback, self.limit = tuple(rules), fallback, limit
 
-    def __call__(self, text: str, context: dict) -> dict:
+    def __call__(self, tickets: pd.DataFrame) -> list[dict]:
+        return [self.answer(t, p) for t, p in zip(tickets["feedback_text"], tickets["priority"], strict=True)]
+
+    def answer(self, text: str | None, priority: str | None) -> dict:
         clean = " ".join((text or "").split())
         low = clean.lower()
-        chosen, sentiment = self.fallback, self.fallback.sentiment
-        for rule in self.rules:
-            if any(k in low for k in rule.keywords):
-                chosen = rule
-                sentiment = "positive" if any(k in low for k in rule.positive_if) else rule.sentiment
-                break
-        severity = chosen.severity_hint
-        if str(context.get("priority") or "medium").lower() == "low" and severity == "high":
-            severity = "medium"
-        summary = clean if len(clean) <= self.limit else clean[: self.limit - 3] + "..."
-        return {"topic": chosen.topic, "summary": summary, "sentiment": sentiment,
-                "confidence": chosen.confidence, "severity_hint": severity}
-
-
-class HttpProvider:
-    """POSTs {text, context} as JSON to ``<base_url>/classify`` with a bearer key from ``api_key_env``."""
-
-    def __init__(self, base_url: str, api_key_env: str = "EXTERNAL_LLM_API_KEY", timeout: float = 30.0):
-        if not base_url:
-            raise ValueError("the external provider needs a base URL")
-        self.url = base_url.rstrip("/") + "/classify"
-        self.api_key_env, self.timeout = api_key_env, timeout
-
-    def __call__(self, text: str, context: dict) -> dict:
-        body = json.dumps({"text": text, "context": context}).encode("utf-8")
-        req = urllib.request.Request(self.url, data=body, method="POST", headers={
-            "Content-Type": "application/json",
-            "Authorization": f"Bearer {os.environ.get(self.api_key_env, '')}",
-        })
-        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-            return json.loads(resp.read().decode("utf-8"))
-
-
-def build_provider(name: str, base_url: str = "", api_key_env: str = "EXTERNAL_LLM_API_KEY") -> Provider:
-    if name == "mock":
-        return KeywordProvider()
-    if name == "external":
-        return HttpProvider(base_url, api_key_env)
-    raise ValueError(f"unknown enrichment provider {name!r}; use 'mock' or 'external'")
+        rule = next((r for r in self.rules if any(k in low for k in r.keywords)), self.fallback)
+        calm = (priority or "").lower() == "low" and rule.severity_hint == "high"
+        return {"topic": rule.topic,
+                "summary": clean if len(clean) <= self.limit else clean[: self.limit - 3] + "...",
+                "sentiment": "positive" if any(k in low for k in rule.positive_if) else rule.sentiment,
+                "confidence": rule.confidence,
+                "severity_hint": "medium" if calm else rule.severity_hint}
+
+
+def send(message: urllib.request.Request) -> bytes:
+    with urllib.request.urlopen(message, timeout=30) as reply:
+        return reply.read()
+
+
+@dataclass(frozen=True)
+class TextModelService:
+    """A text model behind HTTP, asked about several tickets of a batch at once.
+
+    A busy or failing service (status 429 or 5xx, or no connection) is asked again after a pause that doubles
+    each time; other refusals fail at once.  The key is read from the environment of the machine that asks,
+    so it never travels with the job.
+    """
+
+    address: str
+    key_variable: str = "EXTERNAL_LLM_API_KEY"
+    at_once: int = 4
+    attempts: int = 4
+    pause: float = 1.0
+    transport: Callable[[urllib.request.Request], bytes] = send
+
+    def __call__(self, tickets: pd.DataFrame) -> list[dict]:
+        with ThreadPoolExecutor(self.at_once) as askers:
+            return list(askers.map(self.ask, tickets.to_dict("records")))
+
+    def ask(self, ticket: dict) -> dict:
+        question = {"text": ticket["feedback_text"], "context": {f: ticket[f] for f in CONTEXT_FIELDS}}
+        message = urllib.request.Request(self.address.rstrip("/") + "/classify", json.dumps(question).encode())
+        message.add_header("Content-Type", "application/json")
+        message.add_header("Authorization", "Bearer " + os.environ.get(self.key_variable, ""))
+        for attempt in range(1, self.attempts + 1):
+            try:
+                return json.loads(self.transport(message))
+            except OSError as refusal:  # urllib's errors are OSErrors; those with a status code carry it
+                status = getattr(refusal, "code", 503)
+                if attempt == self.attempts or not (status == 429 or status >= 500):
+                    raise
+            time.sleep(self.pause * 2 ** (attempt - 1))
+        raise ValueError("attempts must be at least 1")
 
 
 class ProviderReplyError(RuntimeError):
     pass
 
 
-def _check_reply(ticket_id: str, reply: dict) -> dict:
-    missing = [f for f in ENRICHMENT_FIELDS if f not in reply]
-    if missing:
-        raise ProviderReplyError(f"ticket {ticket_id}: reply lacks {', '.join(missing)}")
-    conf = reply["confidence"]
-    conf = None if conf is None else float(conf)
-    if conf is not None and not (0.0 <= conf <= 1.0):
-        raise ProviderReplyError(f"ticket {ticket_id}: confidence {conf} outside [0, 1]")
-    for f in ("topic", "sentiment"):
-        if not isinstance(reply[f], str) or not reply[f].strip():
-            raise ProviderReplyError(f"ticket {ticket_id}: {f} must be a non-empty string")
-    return {"topic": reply["topic"], "summary": reply["summary"], "sentiment": reply["sentiment"],
-            "confidence": conf, "severity_hint": reply["severity_hint"]}
-
-
-def provider_enrich(tickets: DataFrame, provider_factory: Callable[[], Provider],
-                    max_concurrency: int = 8) -> DataFrame:
-    """ticket_id plus the five fields from a Python provider, one call per ticket.
-
-    ``provider_factory`` is called once per task on the executor.  The input is
-    spread over at most ``max_concurrency`` partitions, which bounds concurrent
-    calls.  A provider error or an incomplete reply fails the job.
+def checked_replies(tickets: pd.DataFrame, replies: Sequence[dict]) -> pd.DataFrame:
+    """The replies as rows; one that is missing, incomplete or out of range is an error naming its ticket."""
+    if len(replies) != len(tickets):
+        raise ProviderReplyError(f"{len(replies)} replies to {len(tickets)} tickets")
+    for ticket, reply in zip(tickets["ticket_id"], replies, strict=True):
+        lacking = [f for f in ENRICHMENT_FIELDS if f not in reply]
+        lacking += [f for f in ("topic", "sentiment") if f in reply and not str(reply[f] or "").strip()]
+        if lacking:
+            raise ProviderReplyError(f"ticket {ticket}: reply lacks {', '.join(lacking)}")
+        if reply["confidence"] is not None and not 0 <= float(reply["confidence"]) <= 1:
+            raise ProviderReplyError(f"ticket {ticket}: confidence {reply['confidence']} outside 0 to 1")
+    rows = pd.DataFrame(list(replies), columns=list(ENRICHMENT_FIELDS)).astype({"confidence": "float64"})
+    rows.insert(0, "ticket_id", tickets["ticket_id"].to_numpy())
+    return rows
+
+
+def provider_enrich(tickets: DataFrame, provider: Provider) -> DataFrame:
+    """ticket_id plus the five fields from a Python provider.
+
+    Tickets are asked about where they lie, batch by batch, so no task holds more than one batch of replies;
+    a provider that must not be asked too often limits that itself.  A provider error or an incomplete reply
+    fails the job.
     """
-    out_schema = T.StructType([T.StructField("ticket_id", T.StringType())] + list(RESULT_SCHEMA))
-    cols = ["ticket_id", "feedback_text", *CONTEXT_FIELDS]
-    src = tickets.select(*[F.col(c) if c in tickets.columns else F.lit(None).cast("string").alias(c)
-                           for c in cols])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        provider = provider_factory()
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                context = {k: getattr(rec, k) for k in CONTEXT_FIELDS}
-                rows.append({"ticket_id": rec.ticket_id,
-                             **_check_reply(rec.ticket_id, provider(rec.feedback_text, context))})
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema])
-
-    return src.repartition(max_concurrency, "ticket_id").mapInPandas(run, out_schema)
+    wanted = ["ticket_id", "feedback_text", *CONTEXT_FIELDS]
+    asked = tickets.select(*[F.col(c) if c in tickets.columns else F.lit(None).cast("string").alias(c) for c in wanted])
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield checked_replies(batch, provider(batch))
+
+    return asked.mapInPandas(answer, T.StructType([T.StructField("ticket_id", T.StringType()), *RESULT_SCHEMA]))
 
 
 def support_topic_trends(enriched: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def required_errors(df: DataFrame, contract: FeedContract) -> list[Column]:
 def enum_errors(df: DataFrame, contract: FeedContract) -> list[Column]:
     """'invalid_enum:<c>=<stripped>' for a non-empty stripped value outside its set (case-sensitive)."""
     out = []
-    for name, allowed in contract.enums:
+    for name, allowed in contract.enums.items():
         if name not in df.columns:
             continue
         v = strip_ws(F.coalesce(F.col(name), F.lit("")))
@@ -42,7 +42,7 @@ def type_errors(df: DataFrame, contract: FeedContract) -> list[Column]:
     for name in contract.type_checked:
         if name not in df.columns:
             continue
-        bad = ~is_blank(name) & typed(name, contract.declared_type(name)).isNull()
+        bad = ~is_blank(name) & typed(name, contract.type_of(name)).isNull()
         out.append(F.when(bad, F.lit(f"invalid_type:{name}")))
     return out
 

@@ -98,6 +98,7 @@ class AuditLog:
             rec.status, rec.message = "FAILED", f"{type(exc).__name__}: {exc}"[:2000]
             rec.ended_at = utc_now()
             self.pending.append(rec)
+            self.flush()  # the run may end here
             raise
         rec.ended_at = utc_now()
         self.pending.append(rec)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from driftline.contracts import ENTITIES, FEEDS, contract
 from driftline.operators import checks, enrich, metrics
 from driftline.operators.dedupe import latest_per_key
+from driftline.operators.validate import ERRORS
 from driftline.plans import silver as S
 from driftline.plans.audit import (
     AUDIT_SCHEMA,
@@ -34,7 +35,7 @@ from driftline.plans.audit import (
     ensure_ops_tables,
     utc_now,
 )
-from driftline.plans.tables import TableStore, keyed_upsert
+from driftline.plans.tables import TableStore, drop_of, keyed_upsert
 from driftline.session import use_utc
 from driftline.sources.feeds import read_feed
 
@@ -46,6 +47,8 @@ GOLD_TABLES = (
     "gold_experiment_readout",
     "gold_support_topic_trends",
 )
+NOTES = "_deliveries"  # beside each bronze table: one note per delivery of a drop
+EVERY_DROP = "*"  # notes a landing of all drops at once
 ENRICHED_TABLE = "silver/support_feedback_enriched"
 ENRICHED_COLUMNS = [
     "ticket_id", "created_at", "user_id", "workspace_id", "product_area", "priority", "resolution_status",
@@ -71,7 +74,7 @@ def gold_name(table: str) -> str:
 
 def bronze_schema(entity: str) -> T.StructType:
     feed = contract(entity)
-    return T.StructType(list(feed.raw_schema()) + [
+    return T.StructType(list(feed.delivered()) + [
         T.StructField(S.BATCH, T.StringType()),
         T.StructField(S.SOURCE_FILE, T.StringType()),
         T.StructField(S.LOADED, T.TimestampType()),
@@ -91,26 +94,22 @@ def run_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 6) ->
 
 
 class Pipeline:
-    """The warehouse of one deployment: tables under ``root``, feeds read from ``feeds_root``."""
+    """The warehouse of one deployment: tables under ``root``, feeds read from ``feeds_root``.
 
-    def __init__(self, spark: SparkSession, root: str, feeds_root: str, provider: str = "mock"):
+    Tickets are enriched by ``provider``, or by the keyword rules where there is none.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, feeds_root: str, provider: enrich.Provider | None = None):
         use_utc(spark)
         self.spark = spark
         self.store = TableStore(spark, root)
         self.feeds_root = feeds_root
         self.audit = AuditLog(self.store)
-        self.silver_rows: dict[str, int] = {}
-        self.gold_rows: dict[str, int] = {}
-        # Bookkeeping that lets a task skip tables whose inputs did not change in this run.
-        # It holds one entry per feed or table, never data rows.
-        self.changed: set[str] = set()
-        self.landed_now: dict[str, set[str]] = {}  # drops landed per feed by this run's bronze task
-        self.new_drops: dict[str, set[str]] = {}  # ... of which the feed had never seen before
+        # The versions each gold table was last made from in this process; one whose inputs are still current is kept.
+        self.made_from: dict[str, tuple[str | None, ...]] = {}
         self.as_of: dict[str, dt.datetime] = {}
         self.landed: dict[str, dt.datetime] = {}
         self.provider = provider
-        if provider not in ("mock", "external"):
-            raise ValueError(f"unknown enrichment provider {provider!r}; use 'mock' or 'external'")
 
     # ---- inputs --------------------------------------------------------------------
     def feed(self, entity: str) -> DataFrame:
@@ -131,7 +130,21 @@ class Pipeline:
         return S.build_silver(empty, entity, utc_now())[0]
 
     def quarantine(self, entity: str) -> DataFrame | None:
-        return self.store.read_partitioned(quarantine_name(entity), quarantine_schema(entity))
+        rows = self.store.read_partitioned(quarantine_name(entity), quarantine_schema(entity))
+        return None if rows is None else rows.filter(F.col(ERRORS).isNotNull())
+
+    def write_quarantine(self, entity: str, invalid: DataFrame, drops: set[str] | None) -> int:
+        """Replace the quarantine of ``drops`` (None: of all) by their ``invalid`` rows; returns how many there are.
+
+        A drop delivered again may hold no invalid rows any more.  Drops quarantined before therefore get a
+        row without errors, which replaces what they had and which readers leave out.
+        """
+        before = self.store.partition_values(quarantine_name(entity))
+        again = sorted(before if drops is None else before & drops)
+        if again:
+            blank = self.spark.createDataFrame([(d,) for d in again], f"{S.BATCH} string")
+            invalid = invalid.unionByName(blank, allowMissingColumns=True)
+        return self.store.write_partitions(quarantine_name(entity), invalid) - len(again)
 
     # ---- task 1: setup ------------------------------------------------------------
     def setup(self, batch_id: str) -> None:
@@ -141,34 +154,23 @@ class Pipeline:
     # ---- task 2: bronze -------------------------------------------------------------
     def ingest_drop(self, batch_id: str) -> dict[str, int]:
         """Land one drop of every feed; a feed without rows in the drop is audited SKIPPED."""
-        self.changed = set()  # what this drop changes, from here to its last task
-        self.landed_now: dict[str, set[str]] = {}
-        self.new_drops: dict[str, set[str]] = {}
-
-        def one(entity: str) -> tuple[str, int, StepRecord]:
-            rec = StepRecord(f"bronze_{entity}", batch_id)
-            if batch_id not in self.store.partition_values(bronze_name(entity)):
-                self.new_drops.setdefault(entity, set()).add(batch_id)
-            rows = self.feed(entity).filter(F.col("batch_id") == batch_id)
-            n = self.store.write_partitions(bronze_name(entity), S.stamp_drop(rows, contract(entity)))
-            rec.input_count = rec.output_count = n
-            if n == 0:
-                rec.status, rec.message = "SKIPPED", f"no {contract(entity).source_file} in drop"
-            else:
+
+        def one(entity: str) -> tuple[str, int]:
+            with self.audit.step(f"bronze_{entity}", batch_id) as rec:
+                self.store.announce(bronze_name(entity) + NOTES, batch_id)
+                rows = self.feed(entity).filter(F.col("batch_id") == batch_id)
+                n = self.store.write_partitions(bronze_name(entity), S.stamp_drop(rows, contract(entity)))
+                rec.input_count = rec.output_count = n
                 rec.message = f"landed {n} rows"
-            rec.ended_at = utc_now()
-            return entity, n, rec
-
-        out = {}
-        for entity, n, rec in run_parallel([lambda e=e: one(e) for e in ENTITIES]):
-            self.audit.record(rec)
-            out[entity] = n
-            if n > 0:
-                self.changed.add(f"bronze_{entity}")
-                self.landed_now.setdefault(entity, set()).add(batch_id)
-                landed = self.landed.get(batch_id)
-                if landed is not None and (entity not in self.as_of or self.as_of[entity] < landed):
-                    self.as_of[entity] = landed
+                if n == 0:
+                    rec.status, rec.message = "SKIPPED", f"no {contract(entity).source_file} in drop"
+            return entity, n
+
+        out = dict(run_parallel([lambda e=e: one(e) for e in ENTITIES]))
+        landed = self.landed.get(batch_id)
+        for entity, n in out.items():
+            if n > 0 and landed is not None and (entity not in self.as_of or self.as_of[entity] < landed):
+                self.as_of[entity] = landed
         return out
 
     def ingest_all(self, batch_id: str = "all") -> DataFrame:
@@ -180,6 +182,7 @@ class Pipeline:
         started = utc_now()
 
         def land(entity: str) -> None:
+            self.store.announce(bronze_name(entity) + NOTES, EVERY_DROP)
             self.store.write_partitions(bronze_name(entity), S.stamp_drop(self.feed(entity), contract(entity)))
 
         run_parallel([lambda e=e: land(e) for e in ENTITIES])
@@ -207,57 +210,50 @@ class Pipeline:
 
     # ---- task 3: silver -------------------------------------------------------------
     def silver_build(self, batch_id: str, updated_at: dt.datetime | None = None) -> list[tuple[str, int, int, int]]:
-        """Rebuild all silver tables and quarantines from the whole bronze history.
+        """Bring all silver tables and quarantines up to the drops in bronze.
 
-        Returns (entity, input_rows, silver_rows, quarantined_rows) per entity with bronze.
+        Each silver table says which deliveries it includes.  Drops it has never seen are merged into it; when one
+        was delivered again, or the table doesn't say, it is rebuilt from the whole bronze history.
+        Returns (entity, input_rows, silver_rows, quarantined_rows) per entity that has rows.
         """
 
         def one(entity: str):
-            bronze = self.bronze(entity)
-            if bronze is None:
+            name = silver_name(entity)
+            notes = self.store.announced(bronze_name(entity) + NOTES)
+            bronze, current, included = self.bronze(entity), self.silver(entity), self.store.included(name)
+            if bronze is None or (current is None and bronze.isEmpty()):
                 return None
-            unchanged = f"bronze_{entity}" not in self.changed and self.store.exists(silver_name(entity))
-            if unchanged and entity in self.silver_rows:
-                # Silver is a function of bronze alone, and bronze did not change: nothing to rebuild.
-                self.audit.record(StepRecord(f"silver_{entity}", batch_id, "SUCCESS", 0,
-                                             self.silver_rows[entity], "bronze unchanged; silver kept",
-                                             utc_now(), utc_now()))
-                return entity, 0, self.silver_rows[entity], 0
-            self.changed.discard(f"bronze_{entity}")
-            self.changed.add(f"silver_{entity}")
+            if included is not None and notes <= included and updated_at is None:
+                self.audit.record(StepRecord(name.replace("/", "_"), batch_id, "SUCCESS", 0, self.store.count(name),
+                                             "bronze unchanged; silver kept", utc_now(), utc_now()))
+                return entity, 0, self.store.count(name), 0
             with self.audit.step(f"silver_{entity}", batch_id) as rec:
-                as_of = updated_at or self.as_of.get(entity)
-                if as_of is None:
-                    as_of = bronze.agg(F.max(S.LOADED)).first()[0]
-                    if as_of is None:  # no rows yet: an empty silver table
-                        as_of = dt.datetime(1970, 1, 1)
-                    else:
-                        self.as_of[entity] = as_of
-                fresh = self.landed_now.get(entity)
-                current = self.silver(entity)
-                incremental = (updated_at is None and current is not None and bool(fresh)
-                               and fresh <= self.new_drops.get(entity, set()))
-                if incremental:
+                as_of = updated_at or self.as_of.get(entity) or bronze.agg(F.max(S.LOADED)).first()[0]
+                self.as_of[entity] = as_of
+                fresh = {drop_of(n) for n in notes - (included or set())}
+                seen = {drop_of(n) for n in included or set()}
+                if included is None or updated_at is not None or fresh & seen or EVERY_DROP in fresh | seen:
+                    whole = included is None or updated_at is not None or EVERY_DROP in fresh
+                    s, q, n = self._rebuild(entity, bronze, None if whole else fresh, as_of)
+                    rec.message = f"rebuilt from all bronze; {q} rows quarantined"
+                else:
                     s, q, n = self._merge_new_drops(entity, bronze, current, sorted(fresh), as_of)
                     rec.message = f"merged drop {', '.join(sorted(fresh))}; {q} rows quarantined"
-                else:
-                    s, q, n = self._rebuild(entity, bronze, fresh, as_of)
-                    rec.message = f"rebuilt from all bronze; {q} rows quarantined"
+                self.store.mark_included(name, notes)
                 rec.input_count, rec.output_count = n, s
-                self.silver_rows[entity] = s
-            return entity, rec.input_count, s, q
+            return entity, n, s, q
 
         return [r for r in run_parallel([lambda e=e: one(e) for e in ENTITIES]) if r is not None]
 
     def _rebuild(self, entity: str, bronze: DataFrame, fresh: set[str] | None, as_of) -> tuple[int, int, int]:
-        """Silver from the whole bronze history; quarantine for the drops landed in this run
+        """Silver from the whole bronze history; quarantine for the ``fresh`` drops, or all
         (validation is row-local, so other drops' quarantine partitions cannot change)."""
         seen = Observation(f"in_{entity}_{id(bronze)}")
         counted = bronze.observe(seen, F.count(F.lit(1)).alias("rows"))
         silver_df, _ = S.build_silver(counted, entity, as_of)
-        q_input = bronze.filter(F.col(S.BATCH).isin(*sorted(fresh))) if fresh else bronze
+        q_input = bronze if fresh is None else bronze.filter(F.col(S.BATCH).isin(*sorted(fresh)))
         _, quarantine_df = S.build_silver(q_input, entity, as_of)
-        q = self.store.write_partitions(quarantine_name(entity), quarantine_df)
+        q = self.write_quarantine(entity, quarantine_df, fresh)
         s = self.store.replace(silver_name(entity), silver_df)
         return s, q, int(seen.get["rows"])
 
@@ -278,7 +274,7 @@ class Pipeline:
         kept = current.drop(S.UPDATED)
         merged = latest_per_key(kept.unionByName(winners), feed.primary_key, [S.LOADED, S.BATCH])
         silver_df = merged.withColumn(S.UPDATED, F.lit(as_of).cast("timestamp"))
-        q = self.store.write_partitions(quarantine_name(entity), quarantine_df)
+        q = self.write_quarantine(entity, quarantine_df, set(drops))
         s = self.store.replace(silver_name(entity), silver_df)
         return s, q, int(seen.get["rows"])
 
@@ -298,14 +294,21 @@ class Pipeline:
         }
 
     def enriched(self) -> DataFrame:
-        """The enriched ticket table; before the first enrichment, the keyword enrichment of silver."""
-        current = self.store.read(ENRICHED_TABLE)
-        if current is not None:
-            return current
+        """The enriched ticket table if it was made from current silver, else the keyword enrichment of silver."""
+        if self.made_from.get(ENRICHED_TABLE) == self.versions("support_feedback"):
+            return self.store.read(ENRICHED_TABLE)
         return enrich.mock_enrich(self.silver_or_empty("support_feedback").select(*ENRICHED_COLUMNS))
 
+    def versions(self, *entities: str) -> tuple[str | None, ...]:
+        return tuple(self.store.current_path(silver_name(e)) for e in entities)
+
     def gold_publish(self, batch_id: str) -> list[tuple[str, int]]:
-        """Recompute the gold tables from all of silver and replace them; (table, rows written)."""
+        """Recompute the gold tables from all of silver and replace them; (table, rows written).
+
+        Tickets are enriched first where a provider does it, so that topic trends are never older than silver.
+        """
+        if self.provider is not None:
+            self.enrich_feedback(batch_id)
         frames = self.gold_frames()
 
         inputs = {
@@ -319,52 +322,49 @@ class Pipeline:
 
         def one(name: str):
             df, source = frames[name]
-            stale = any(f"silver_{e}" in self.changed for e in inputs[name]) or name == "gold_support_topic_trends" \
-                and "enriched" in self.changed
-            if not stale and self.store.exists(gold_name(name)) and name in self.gold_rows:
-                self.audit.record(StepRecord(name, batch_id, "SUCCESS", self.silver_rows.get(source, 0),
-                                             self.gold_rows[name], "inputs unchanged; table kept",
+            made_from, rows_in = self.versions(*inputs[name]), self.store.count(silver_name(source))
+            if any(made_from) and self.made_from.get(name) == made_from:
+                rows = self.store.count(gold_name(name))
+                self.audit.record(StepRecord(name, batch_id, "SUCCESS", rows_in, rows, "inputs unchanged; table kept",
                                              utc_now(), utc_now()))
-                return name, self.gold_rows[name]
+                return name, rows
             with self.audit.step(name, batch_id) as rec:
                 rec.output_count = self.store.replace(gold_name(name), df)
-                rec.input_count = self.silver_rows.get(source, 0)
+                rec.input_count = rows_in
                 rec.message = f"replaced from silver_{source}"
-            self.gold_rows[name] = rec.output_count
+            self.made_from[name] = made_from
             return name, rec.output_count
 
         return run_parallel([lambda n=n: one(n) for n in GOLD_TABLES])
 
     # ---- task 5: enrichment -----------------------------------------------------------
-    def enrich_feedback(self, batch_id: str, provider_factory=None, max_concurrency: int = 8) -> int:
+    def enrich_feedback(self, batch_id: str) -> int:
         """Enrich every current ticket, upsert on ticket_id, rebuild the topic trends."""
         feedback = self.silver("support_feedback")
         if feedback is None:
             return 0
-        if ("silver_support_feedback" not in self.changed and "enriched_rows" in self.silver_rows
-                and self.store.exists(ENRICHED_TABLE)):
-            self.audit.record(StepRecord("enrich_feedback", batch_id, "SUCCESS", 0, self.silver_rows["enriched_rows"],
+        made_from = self.versions("support_feedback")
+        if self.made_from.get(ENRICHED_TABLE) == made_from:
+            rows = self.store.count(ENRICHED_TABLE)
+            self.audit.record(StepRecord("enrich_feedback", batch_id, "SUCCESS", 0, rows,
                                          "tickets unchanged; enrichment kept", utc_now(), utc_now()))
-            return self.silver_rows["enriched_rows"]
+            return rows
         with self.audit.step("enrich_feedback", batch_id) as rec:
             tickets = feedback.select(*ENRICHED_COLUMNS)
-            if self.provider == "mock" and provider_factory is None:
+            if self.provider is None:
                 enriched = enrich.mock_enrich(tickets)
             else:
-                factory = provider_factory or (lambda: enrich.build_provider(self.provider))
                 results_name = f"work/provider_results/{batch_id}"
-                self.store.replace(results_name, enrich.provider_enrich(tickets, factory, max_concurrency))
+                self.store.replace(results_name, enrich.provider_enrich(tickets, self.provider))
                 enriched = tickets.join(self.store.read(results_name), "ticket_id")
             enriched = enriched.withColumn("_enriched_at", F.lit(utc_now()).cast("timestamp"))
             # Silver holds one row per ticket_id, so the update set is unique by construction.
-            rec.input_count = self.silver_rows.get("support_feedback", 0)
+            rec.input_count = self.store.count(silver_name("support_feedback"))
             rec.output_count = keyed_upsert(self.store, ENRICHED_TABLE, enriched, ["ticket_id"], check_unique=False)
             trends = enrich.support_topic_trends(self.store.read(ENRICHED_TABLE))
-            self.gold_rows["gold_support_topic_trends"] = self.store.replace(
-                gold_name("gold_support_topic_trends"), trends)
+            self.store.replace(gold_name("gold_support_topic_trends"), trends)
             rec.message = "enriched and upserted; topic trends rebuilt"
-        self.silver_rows["enriched_rows"] = rec.output_count
-        self.changed.add("enriched")
+        self.made_from[ENRICHED_TABLE] = self.made_from["gold_support_topic_trends"] = made_from
         return rec.output_count
 
     # ---- task 6: quality --------------------------------------------------------------

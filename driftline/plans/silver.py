@@ -14,15 +14,7 @@ from pyspark.sql import functions as F
 
 from driftline.contracts import FeedContract, contract
 from driftline.operators.attach import attach_one_row
-from driftline.functions import (
-    fingerprint,
-    mask_email,
-    normalize_lower,
-    normalize_plan_tier,
-    normalize_text,
-    pseudonymize_name,
-)
-from driftline.operators.cleanse import project_contract
+from driftline.operators.cleanse import normalize_feedback, normalize_subscriptions, project_contract, sanitize_users
 from driftline.operators.dedupe import latest_per_key
 from driftline.operators.validate import ERRORS, split_valid_invalid
 
@@ -35,7 +27,7 @@ UPDATED = "_silver_updated_at"
 def stamp_drop(raw: DataFrame, feed: FeedContract, batch_col: str = "batch_id",
                landed_col: str = "landed_at") -> DataFrame:
     """Source columns unchanged plus _batch_id, _source_file and _loaded_at (ingestion metadata)."""
-    cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in feed.column_names]
+    cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in feed.schema.names]
     return raw.select(
         *cols,
         F.col(batch_col).alias(BATCH),
@@ -44,24 +36,14 @@ def stamp_drop(raw: DataFrame, feed: FeedContract, batch_col: str = "batch_id",
     )
 
 
-def _cleanse(entity: str, df: DataFrame) -> DataFrame:
-    if entity == "users_workspaces":
-        return df.withColumns({
-            "email": mask_email("email"),
-            "full_name": pseudonymize_name("user_id"),
-            "acquisition_channel": normalize_lower("acquisition_channel"),
-        })
-    if entity == "subscriptions":
-        return df.withColumns({
-            "plan_tier": normalize_plan_tier("plan_tier"),
-            "status": normalize_lower("status"),
-        })
-    if entity == "support_feedback":
-        return df.withColumns({
-            "feedback_text": normalize_text("feedback_text"),
-            "user_comment": normalize_text("user_comment"),
-        })
-    return df
+CLEANSE = {"users_workspaces": sanitize_users, "subscriptions": normalize_subscriptions,
+           "support_feedback": normalize_feedback}
+
+
+def silver_columns(rows: DataFrame, entity: str, extra: list) -> DataFrame:
+    """The silver columns of raw ``rows``, cleansed and typed, then ``extra``; tickets also get their fingerprint."""
+    own = ["feedback_hash"] if entity == "support_feedback" else []
+    return project_contract(CLEANSE.get(entity, lambda r: r)(rows), contract(entity), [*own, *extra])
 
 
 def build_silver(
@@ -79,17 +61,14 @@ def build_silver(
     """
     feed = contract(entity)
     src = bronze.select(
-        *[F.col(c) if c in bronze.columns else F.lit(None).cast("string").alias(c) for c in feed.column_names],
+        *[F.col(c) if c in bronze.columns else F.lit(None).cast("string").alias(c) for c in feed.schema.names],
         F.col(BATCH),
         F.col(SOURCE_FILE) if SOURCE_FILE in bronze.columns else F.lit(feed.source_file).alias(SOURCE_FILE),
         F.col(LOADED),
     )
     valid, invalid = split_valid_invalid(src, feed)
-    latest = latest_per_key(valid, feed.primary_key, [LOADED, BATCH], feed.column_names)
-    typed = project_contract(_cleanse(entity, latest), feed, [BATCH, LOADED])
-    if entity == "support_feedback":
-        typed = typed.select(*feed.column_names, fingerprint("feedback_text").alias("feedback_hash"),
-                             BATCH, LOADED)
+    latest = latest_per_key(valid, feed.primary_key, [LOADED, BATCH], feed.schema.names)
+    typed = silver_columns(latest, entity, [BATCH, LOADED])
     if not stamp:
         silver = typed
     elif updated_at is not None:
@@ -97,7 +76,7 @@ def build_silver(
     else:
         as_of = src.agg(F.max(LOADED).alias(UPDATED))
         silver = attach_one_row(typed, as_of)
-    quarantine = invalid.select(*feed.column_names, BATCH, SOURCE_FILE, LOADED, ERRORS)
+    quarantine = invalid.select(*feed.schema.names, BATCH, SOURCE_FILE, LOADED, ERRORS)
     return silver, quarantine
 
 

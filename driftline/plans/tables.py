@@ -16,7 +16,9 @@ cluster file system.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made_versions: dict[str, list[str]] = {}
+        self._rows: dict[str, int] = {}  # of versions written or counted here; versions never change
 
     # ---- file system ---------------------------------------------------------------
     def _fs(self, path: str):
@@ -99,7 +102,47 @@ class TableStore:
         # removed; the previous ones stay for readers still holding them and for repeated epochs.
         while len(made) > 3:
             self._delete(made.pop(0))
-        return int(obs.get["rows"])
+        self._rows[path] = int(obs.get["rows"])
+        return self._rows[path]
+
+    def count(self, name: str) -> int:
+        """Rows of the current version; 0 for a table never written."""
+        path = self.current_path(name)
+        if path is None:
+            return 0
+        if path not in self._rows:
+            self._rows[path] = self.spark.read.parquet(path).count()
+        return self._rows[path]
+
+    # ---- what a snapshot was built from --------------------------------------------
+    def announce(self, name: str, drop: str) -> None:
+        """Note, before ``drop`` is written, that what was built from ``name`` will lack it."""
+        fs, p = self._fs(f"{self.path(name)}/{quote(drop, safe='')}@{uuid.uuid4().hex}")
+        fs.create(p).close()
+
+    def announced(self, name: str) -> set[str]:
+        """All notes on ``name``, one per drop and delivery; ``drop_of`` tells the drop."""
+        fs, p = self._fs(self.path(name))
+        return {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+
+    def mark_included(self, name: str, notes: set[str]) -> None:
+        """Record beside the current version which notes it takes into account."""
+        fs, p = self._fs(f"{self.current_path(name)}/_included")
+        out = fs.create(p)
+        out.write(bytearray("\n".join(sorted(notes)), "utf-8"))
+        out.close()
+
+    def included(self, name: str) -> set[str] | None:
+        """The notes the current version takes into account; None where it doesn't say."""
+        path = f"{self.current_path(name)}/_included"
+        if self.current_path(name) is None or not self._exists(path):
+            return None
+        fs, p = self._fs(path)
+        source = fs.open(p)
+        try:
+            return set(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8").split("\n"))
+        finally:
+            source.close()
 
     # ---- drop-partitioned tables ---------------------------------------------------
     def write_partitions(self, name: str, df: DataFrame, partition_col: str = "_batch_id", part: str = "batch") -> int:
@@ -111,8 +154,6 @@ class TableStore:
 
     def partition_values(self, name: str, partition_col: str = "_batch_id") -> set[str]:
         """Values of the partitions present (folder names are path-escaped by Spark)."""
-        from urllib.parse import unquote
-
         prefix = f"{partition_col}="
         return {unquote(c[len(prefix):]) for c in self._children(self.path(name)) if c.startswith(prefix)}
 
@@ -146,6 +187,10 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 
+def drop_of(note: str) -> str:
+    return unquote(note.rsplit("@", 1)[0])
+
+
 class DuplicateKeyError(ValueError):
     pass
 
@@ -158,6 +203,8 @@ def keyed_upsert(store: TableStore, name: str, updates: DataFrame, keys: list[st
     equality), so they are always inserted.  The new version replaces the target only
     after it is fully written.
     """
+    store.replace(f"work/updates/{name}", updates)  # planned and computed once, read several times
+    updates = store.read(f"work/updates/{name}")
     if check_unique:
         keyed = updates
         for k in keys:

@@ -51,7 +51,7 @@ def bool_(c: str) -> str:
     return f"(CASE WHEN {s} = 'true' THEN TRUE WHEN {s} = 'false' THEN FALSE END)"
 
 
-PARSE = {"integer": long_, "date": date_, "timestamp": ts, "boolean": bool_}
+PARSE = {"bigint": long_, "date": date_, "timestamp": ts, "boolean": bool_}
 
 
 def mask(c: str) -> str:
@@ -93,7 +93,7 @@ def required_codes(f: FeedContract) -> list[str]:
 
 def enum_codes(f: FeedContract) -> list[str]:
     out = []
-    for c, allowed in f.enums:
+    for c, allowed in f.enums.items():
         v = strip(f"coalesce({c}, '')")
         out.append(f"CASE WHEN {v} <> '' AND {v} NOT IN ({', '.join(map(_q, allowed))}) "
                    f"THEN 'invalid_enum:{c}=' || {v} END")
@@ -101,7 +101,7 @@ def enum_codes(f: FeedContract) -> list[str]:
 
 
 def type_codes(f: FeedContract) -> list[str]:
-    return [f"CASE WHEN NOT {blank(c)} AND {PARSE[f.declared_type(c)](c)} IS NULL THEN 'invalid_type:{c}' END"
+    return [f"CASE WHEN NOT {blank(c)} AND {PARSE[f.type_of(c)](c)} IS NULL THEN 'invalid_type:{c}' END"
             for c in f.type_checked]
 
 
@@ -117,7 +117,7 @@ def checked(f: FeedContract, types: bool = True) -> str:
 
 
 def _order(f: FeedContract, first: tuple[str, str] = ("landed_at", "batch_id")) -> str:
-    return ", ".join([f"{first[0]} DESC", f"{first[1]} DESC"] + [f"{c} DESC NULLS LAST" for c in f.column_names])
+    return ", ".join([f"{first[0]} DESC", f"{first[1]} DESC"] + [f"{c} DESC NULLS LAST" for c in f.schema.names])
 
 
 def latest(source: str, f: FeedContract, first: tuple[str, str] = ("landed_at", "batch_id")) -> str:
@@ -142,14 +142,14 @@ def _cleansed(f: FeedContract, c: str) -> str:
             return f"lower({norm(c)})"
     if e == "support_feedback" and c in ("feedback_text", "user_comment"):
         return norm(c)
-    t = f.declared_type(c)
+    t = f.type_of(c)
     return PARSE[t](c) if t in PARSE else c
 
 
 def silver(entity: str) -> str:
     """The silver build of one feed as a SELECT."""
     f = FEEDS[entity]
-    cols = [f"{_cleansed(f, c)} AS {c}" for c in f.column_names]
+    cols = [f"{_cleansed(f, c)} AS {c}" for c in f.schema.names]
     if entity == "support_feedback":
         cols.append(f"{fp(norm('feedback_text'))} AS feedback_hash")
     valid = f"(SELECT * FROM ({checked(f)}) WHERE len(_errs) = 0)"
@@ -229,17 +229,17 @@ def _classify_sql(text: str, priority: str) -> str:
 CLASSIFY_FEEDBACK_SQL = (f"SELECT ticket_id, batch_id, {_classify_sql('feedback_text', 'priority')} "
                          f"FROM support_feedback")
 
-REQUIRED_CHECK_SQL = (f"SELECT {', '.join(EV.column_names)}, batch_id, {codes_list(required_codes(EV))} "
+REQUIRED_CHECK_SQL = (f"SELECT {', '.join(EV.schema.names)}, batch_id, {codes_list(required_codes(EV))} "
                       f"AS missing_required FROM app_events")
 ENUM_CHECK_SQL = (f"SELECT event_id, event_name, asset_type, batch_id, {codes_list(enum_codes(EV))} AS enum_errors "
                   f"FROM app_events")
-CONTRACT_SPLIT_SQL = (f"SELECT {', '.join(EV.column_names)}, batch_id, timezone('UTC', landed_at) AS landed_at, "
+CONTRACT_SPLIT_SQL = (f"SELECT {', '.join(EV.schema.names)}, batch_id, timezone('UTC', landed_at) AS landed_at, "
                       f"len(_errs) = 0 AS is_valid, array_to_string(_errs, ';') AS validation_errors "
                       f"FROM ({checked(EV, types=False)})")
 EVENT_TIME_BUCKETS_SQL = (f"SELECT event_id, event_ts, batch_id, event_time, CAST(event_time AS DATE) AS event_date, "
                           f"strftime(CAST(event_time AS DATE), '%Y-%m') AS event_month FROM "
                           f"(SELECT *, {event_time('event_ts')} AS event_time FROM app_events)")
-_RAW_COLS = ", ".join(EV.column_names)
+_RAW_COLS = ", ".join(EV.schema.names)
 LATEST_PER_KEY_SQL = (f"SELECT {_RAW_COLS}, batch_id, timezone('UTC', landed_at) AS landed_at "
                       f"FROM ({latest('app_events', EV)})")
 LATEST_PER_KEY_BY_BATCH_SQL = (f"SELECT {_RAW_COLS}, batch_id, timezone('UTC', landed_at) AS landed_at "
@@ -248,17 +248,17 @@ CONTRACT_PROJECTION_SQL = (f"SELECT subscription_id, workspace_id, plan_tier, st
                            f"{date_('start_date')} AS start_date, {date_('renewal_date')} AS renewal_date, "
                            f"{long_('monthly_recurring_revenue')} AS monthly_recurring_revenue, batch_id, "
                            f"timezone('UTC', landed_at) AS landed_at FROM subscriptions")
-INGESTION_METADATA_SQL = (f"SELECT {', '.join(EX.column_names)}, batch_id AS _batch_id, "
+INGESTION_METADATA_SQL = (f"SELECT {', '.join(EX.schema.names)}, batch_id AS _batch_id, "
                           f"'experiments.csv' AS _source_file, timezone('UTC', landed_at) AS _loaded_at FROM experiments")
 DUPLICATE_KEYS_SQL = ("SELECT event_id, CAST(count(*) AS BIGINT) AS row_count, "
                       "CAST(count(DISTINCT batch_id) AS BIGINT) AS drop_count FROM app_events GROUP BY event_id "
                       "HAVING count(*) > 1")
 NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count_if({blank(c)}) AS BIGINT) AS blank_count, "
-    f"CAST(count(*) AS BIGINT) AS row_count FROM support_feedback" for c in SF.column_names)
+    f"CAST(count(*) AS BIGINT) AS row_count FROM support_feedback" for c in SF.schema.names)
 ENUM_CONFORMANCE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL OR {c} NOT IN ({', '.join(map(_q, vals))})) AS BIGINT) "
-    f"AS violating_rows, CAST(count(*) AS BIGINT) AS row_count FROM subscriptions" for c, vals in SU.enums)
+    f"AS violating_rows, CAST(count(*) AS BIGINT) AS row_count FROM subscriptions" for c, vals in SU.enums.items())
 
 
 def _inventory(f: FeedContract) -> str:
@@ -322,17 +322,17 @@ FEATURE_ADOPTION_SQL = with_silver("app_events") + (
     f"SELECT {DAY} AS metric_date, event_name, CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users, "
     f"CAST(count(DISTINCT workspace_id) AS BIGINT) AS unique_workspaces, CAST(count(*) AS BIGINT) AS event_count "
     f"FROM silver_app_events GROUP BY 1, 2")
-_ACTIVITY = ("activity AS (SELECT DISTINCT workspace_id, strftime(event_ts, '%Y-%m') AS m FROM silver_app_events), "
-             "cohorts AS (SELECT workspace_id, min(m) AS cohort_month FROM activity GROUP BY 1), "
-             "cells AS (SELECT c.cohort_month, a.m AS activity_month, count(*) AS retained "
-             "FROM activity a JOIN cohorts c USING (workspace_id) GROUP BY 1, 2) ")
-WORKSPACE_RETENTION_SQL = with_silver("app_events") + ", " + _ACTIVITY + (
-    f"SELECT cohort_month, activity_month, CAST(retained AS BIGINT) AS retained_workspaces, "
-    f"CAST(retained AS BIGINT) AS cohort_size, {half_up('retained', 'retained')} AS retention_rate FROM cells")
-WORKSPACE_RETENTION_FIRST_MONTH_SQL = with_silver("app_events") + ", " + _ACTIVITY + (
-    f"SELECT c.cohort_month, c.activity_month, CAST(c.retained AS BIGINT) AS retained_workspaces, "
-    f"CAST(s.retained AS BIGINT) AS cohort_size, {half_up('c.retained', 's.retained')} AS retention_rate "
-    f"FROM cells c JOIN cells s ON s.cohort_month = c.cohort_month AND s.activity_month = c.cohort_month")
+# A workspace's list of active months: its first entry is the cohort, and each entry is one cell of the grid.
+_MONTHS = ("SELECT list_sort(list_distinct(list(strftime(event_ts, '%Y-%m')))) AS months "
+           "FROM silver_app_events GROUP BY workspace_id")
+_GRID = (f"SELECT months[1] AS cohort_month, unnest(months) AS activity_month FROM ({_MONTHS})")
+_RETAINED = f"SELECT *, CAST(count(*) AS BIGINT) AS retained_workspaces FROM ({_GRID}) GROUP BY ALL"
+WORKSPACE_RETENTION_SQL = with_silver("app_events") + (
+    f"SELECT *, retained_workspaces AS cohort_size, 1.0::DOUBLE AS retention_rate FROM ({_RETAINED})")
+_SIZED = (f"SELECT *, first_value(retained_workspaces) OVER (PARTITION BY cohort_month ORDER BY activity_month) "
+          f"AS cohort_size FROM ({_RETAINED})")
+WORKSPACE_RETENTION_FIRST_MONTH_SQL = with_silver("app_events") + (
+    f"SELECT *, {half_up('retained_workspaces', 'cohort_size')} AS retention_rate FROM ({_SIZED})")
 
 
 def _readout(match_ws: bool) -> str:

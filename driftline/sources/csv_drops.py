@@ -41,13 +41,13 @@ def read_csv_drops(spark: SparkSession, root: str, entity: str, multiline: bool
     feed = contract(entity)
     ml = entity in MULTILINE_FEEDS if multiline is None else multiline
     folder = F.regexp_extract(F.col("_metadata.file_path"), rf"/([^/]+)/{feed.source_file}$", 1)
-    out = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*feed.column_names, "batch_id"]))
+    out = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*feed.schema.names, "batch_id"]))
     for paths in files_by_header(spark, root, feed.source_file).values():
         raw = (spark.read.option("header", True).option("multiLine", ml).option("quote", '"')
                .option("escape", '"').option("mode", "FAILFAST").option("encoding", "UTF-8")
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(paths))
         cols = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in raw.columns else F.lit("").alias(c)
-                for c in feed.column_names]
+                for c in feed.schema.names]
         out = out.unionByName(raw.select(*cols, folder.alias("batch_id")))
     return out

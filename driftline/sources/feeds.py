@@ -21,7 +21,7 @@ def read_feed(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """One feed with its contract's columns (absent ones as NULL), batch_id and landed_at."""
     feed = contract(entity)
     df = spark.read.parquet(feed_path(root, entity))
-    cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in feed.column_names]
+    cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in feed.schema.names]
     return df.select(*cols, "batch_id", "landed_at")
 
 

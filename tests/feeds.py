@@ -16,7 +16,7 @@ def at(day: str, hour: int = 2) -> dt.datetime:
 def feed_frame(spark, entity: str, rows: list[dict]):
     """A feed table: contract columns as strings, batch_id and landed_at; absent values are NULL."""
     feed = contract(entity)
-    schema = T.StructType(list(feed.raw_schema()) + [T.StructField("batch_id", T.StringType()),
+    schema = T.StructType(list(feed.delivered()) + [T.StructField("batch_id", T.StringType()),
                                                      T.StructField("landed_at", T.TimestampType())])
     return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
 

@@ -11,7 +11,7 @@ from driftline.plans.pipeline import GOLD_TABLES, Pipeline, gold_name
 from driftline.plans.tables import DuplicateKeyError, TableStore, keyed_upsert
 from driftline.sources.feeds import drop_list
 from tests import scenario
-from tests.feeds import write_feeds
+from tests.feeds import event, write_feeds
 
 
 def rows(df, drop=()):
@@ -77,6 +77,29 @@ def test_restart_after_any_task_converges(spark, feeds, tmp_root):
             clean.store.read("silver/support_feedback_enriched"), ["_enriched_at"])
 
 
+def test_drop_stopped_after_bronze_reaches_silver_later(spark, feeds, tmp_root):
+    for restarted in (False, True):
+        p, drops = pipeline(spark, feeds, f"{tmp_root}/{restarted}")
+        p.run_batch(drops[0])
+        p.run_batch(drops[1], stop_after="bronze")
+        if restarted:
+            p, _ = pipeline(spark, feeds, p.store.root)
+        p.run_batch(drops[2])
+        assert {"E8", "E10", "E11"} <= {r.event_id for r in p.silver("app_events").collect()}
+        trends = p.store.read(gold_name("gold_support_topic_trends")).agg(F.sum("ticket_count")).first()[0]
+        assert trends == p.silver("support_feedback").count()
+
+
+def test_corrected_delivery_replaces_its_quarantine(spark, tmp_root):
+    bad, good = event("E1", "junk", "U1", "W1", "login", scenario.D1), event("E1", "2026-03-01T09:00:00Z", "U1", "W1", "login", scenario.D1)
+    empty = {e: [] for e in ("users_workspaces", "subscriptions", "experiments", "support_feedback")}
+    for name, row, quarantined in (("first", bad, 1), ("second", good, 0)):
+        p = Pipeline(spark, f"{tmp_root}/tables", write_feeds(spark, f"{tmp_root}/{name}", {"app_events": [row], **empty}))
+        p.ingest_drop(scenario.D1)
+        assert p.silver_build(scenario.D1) == [("app_events", 1, 1 - quarantined, quarantined)]  # feeds without rows are left out
+        assert p.quarantine("app_events").count() == quarantined
+
+
 def test_audit_rows(spark, feeds, tmp_root):
     p, drops = pipeline(spark, feeds, tmp_root)
     p.run_batch(drops[0])
@@ -96,7 +119,6 @@ def test_failed_step_is_audited_and_raised(spark, tmp_root):
     with pytest.raises(ZeroDivisionError):
         with log.step("silver_app_events", "b1"):
             1 / 0
-    log.flush()
     [row] = log.read().collect()
     assert row.status == "FAILED" and "ZeroDivisionError" in row.message
 

@@ -67,7 +67,7 @@ def test_latest_per_key_ties(spark):
             event("", "2026-03-01T10:00:00Z", event_value="6")]
     df = feed_frame(spark, "app_events", rows)
     out = {r["event_id"]: r for r in latest_per_key(df, ["event_id"], ["landed_at", "batch_id"],
-                                                    APP_EVENTS.column_names).collect()}
+                                                    APP_EVENTS.schema.names).collect()}
     assert out["E1"]["event_value"] == "3"  # same load time: greater batch id, then greater row
     assert out[None]["landed_at"] == t and out[None]["event_value"] is None
     assert out[""]["event_value"] == "6"
@@ -92,7 +92,7 @@ def test_invalid_update_keeps_older_valid_version(spark):
     [row] = silver.collect()
     assert row["plan_tier"] == "trial" and row["monthly_recurring_revenue"] == 0
     assert [r["_validation_errors"] for r in quarantine.collect()] == ["invalid_enum:plan_tier=pro"]
-    assert silver.schema["monthly_recurring_revenue"].metadata["description"]
+    assert silver.schema["monthly_recurring_revenue"].metadata["comment"]
 
 
 def test_silver_users_hold_no_raw_personal_data(spark):

@@ -4,9 +4,9 @@ Lines, and the sentences in them, are parsed down a tree of fixed depth: first b
 word by word for the first ``DEPTH`` words, where a word holding a digit is a variable field.  Whatever
 follows is variable too.  A leaf is a template; templates that recur across documents are dropped.
 
-Copies of one document repeat all its lines without any of them being boilerplate.  Each document therefore
-carries a family number that copies and near copies mostly share, and a template must recur across
-families.
+Copies of one document repeat all its lines without any of them being boilerplate.  Copies and near copies
+therefore form one family, and a template must recur across families.  Families rest on sketches of whole
+documents: a passage that different documents share sets only its part of a sketch and doesn't join them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.llm.near_duplicates import components, mixed
 from driftline.llm.scratch import stored
 
 DEPTH = 8
@@ -27,6 +28,8 @@ LEAST_WORDS = 4
 #: Line breaks, and the space after a sentence.
 BREAK = re.compile(r"(\n+|(?<=[.!?]) +)")
 DIGIT = re.compile(r"\d")
+#: A sketch's places, the bands in which near copies meet, and the share of equal places that makes a near copy.
+PLACES, BANDS, NEAR = 64, 16, 0.7
 
 
 def template(unit: str) -> int | None:
@@ -42,13 +45,25 @@ def template(unit: str) -> int | None:
     return ((leaf >> 8 << 8) | min(len(words), 255)) - (1 << 63)
 
 
-def family(text: str) -> int:
-    """Least hash of all runs of eight bytes: equal for copies, and for near copies in most cases."""
+def sketch(text: str) -> np.ndarray:
+    """For each of ``PLACES`` points of the hash range, the next higher hash of any run of eight bytes.
+
+    Two texts agree in a place with a probability equal to the share of their runs that both have.
+    """
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass").ljust(8), np.uint8)
     runs = np.lib.stride_tricks.as_strided(raw, (len(raw) - 7, 8), (1, 1)).copy().view(np.uint64)[:, 0]
-    runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return int(runs.min()) - (1 << 63)
+    runs = mixed(runs)
+    runs.sort()
+    points = np.arange(PLACES, dtype=np.uint64) * np.uint64(2**64 // PLACES)
+    return runs[np.searchsorted(runs, points) % len(runs)]
+
+
+def bands(of: np.ndarray) -> np.ndarray:
+    """One number for each band of a sketch."""
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for row in of.reshape(-1, BANDS):
+        keys = mixed(keys + row)
+    return keys.view(np.int64)
 
 
 def without(text: str, dropped: set[int]) -> str:
@@ -71,22 +86,40 @@ def without(text: str, dropped: set[int]) -> str:
     return "".join(out).rstrip(" \n") if gone[-1] else "".join(out)
 
 
+def families(parsed: DataFrame) -> DataFrame:
+    """Family of each text in ``parsed`` (copy, sketch, bands) that has near copies: rows (node, class).
+
+    Texts that meet in a band are compared with the band's first text, and chains of near copies are followed.
+    """
+    banded = parsed.select("copy", F.explode("bands").alias("band")).distinct()
+    first = banded.groupBy("band").agg(F.min("copy").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    pairs = banded.join(first, "band").where("a != copy").select("a", F.col("copy").alias("b")).distinct()
+    sketches = stored(parsed.groupBy("copy").agg(F.min("sketch").alias("sketch")), "sketches")
+
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, PLACES) for s in (a, b))
+        return pd.Series((x == y).mean(1) >= NEAR)
+
+    pairs = (pairs.join(sketches.select(F.col("copy").alias("a"), F.col("sketch").alias("_of_a")), "a")
+             .join(sketches.select(F.col("copy").alias("b"), F.col("sketch").alias("_of_b")), "b"))
+    return components(stored(pairs.where(near("_of_a", "_of_b")).select("a", "b"), "near_copies"))
+
+
 def recurring_templates(parsed: DataFrame, least_documents: int, least_evidence: int) -> DataFrame:
-    """Templates that recur across families of ``parsed`` (family, templates)."""
-    seen = (parsed.select("family", F.explode("templates").alias("template"))
-            .groupBy("template", "family").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("template").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("families")))
+    """Templates that recur across families of ``parsed`` (copy, sketch, bands, templates)."""
+    texts = parsed.select("copy", "templates").dropDuplicates(["copy"]).join(families(parsed), F.col("copy") == F.col("node"), "left")
+    seen = (texts.select(F.coalesce("class", "copy").alias("family"), F.explode("templates").alias("template")).distinct()
+            .groupBy("template").agg(F.count(F.lit(1)).alias("families")))
     words = F.col("template").bitwiseAND(F.lit(255))
-    return seen.where((F.col("families") >= least_documents) & (4 * (F.col("families") - 1) >= F.col("documents"))
-                      & (F.col("families") * words >= least_evidence)).select("template")
+    return seen.where((F.col("families") >= least_documents) & (F.col("families") * words >= least_evidence)).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_evidence: int = 32) -> DataFrame:
     """All rows of ``docs`` with recurring lines and sentences taken out of ``text``.
 
-    A template recurs when at least ``least_documents`` families hold it, more than a quarter as many as documents,
-    and its number of words times families is at least ``least_evidence``, so that short sentences need
-    more evidence.  Added columns: ``removed_chars``, the code points taken out.
+    A template recurs when at least ``least_documents`` families hold it, however many copies each has, and its
+    number of words times families is at least ``least_evidence``, so that short sentences need more evidence.  Added columns: ``removed_chars``, the code points taken out.
 
     A NULL text stays NULL and an empty one empty; repeated rows are one family and are treated alike; an
     empty table gives an empty result; a ``removed_chars`` column is replaced.
@@ -97,10 +130,14 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_eviden
         for batch in batches:
             texts = batch["text"].array
             found = [list({t for u in BREAK.split(x)[::2] if (t := template(u)) is not None}) for x in texts]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "family": [family(x) for x in texts], "templates": found})
+            sketches = [sketch(x) for x in texts]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
+                                "copy": [xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) - (1 << 63) for x in texts],
+                                "sketch": [x.astype(np.uint16).tobytes() for x in sketches], "bands": [bands(x) for x in sketches],
+                                "templates": found})
 
     parsed = stored(docs.where(text.isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"))
-                    .mapInPandas(parse, "doc_id long, family long, templates array<long>"), "templates")
+                    .mapInPandas(parse, "doc_id long, copy long, sketch binary, bands array<long>, templates array<long>"), "templates")
     recurring = stored(recurring_templates(parsed, least_documents, least_evidence), "recurring_templates")
     dropped = (parsed.select("doc_id", F.explode("templates").alias("template")).join(recurring, "template")
                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("template").alias("_dropped")))

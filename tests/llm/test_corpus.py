@@ -154,6 +154,22 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(got[100 + i] == copied for i in range(9))
 
 
+def test_lines_recur_however_often_one_holder_is_copied(spark):
+    line = "All articles on this site may be shared freely with friends."
+    rows = [(i, f"{made_text(i, 80)}.\n{line}") for i in range(10)]
+    rows += [(100 + i, rows[0][1]) for i in range(90)]
+    got = boilerplate.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 100 and not any(line in r.text for r in got)
+
+
+def test_a_long_shared_passage_does_not_make_documents_copies(spark):
+    for seed in range(3):
+        passage = " ".join(made_text(1000 * seed + i, 12) + "." for i in range(30))
+        rows = [(i, f"{made_text(1000 * seed + 100 + i, 150)}.\n{passage}") for i in range(4)]
+        got = boilerplate.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.text for r in got} == {i: t.split("\n")[0] for i, t in rows}
+
+
 def test_classifiers_on_held_out_rows(spark):
     r = random.Random(4)
     rows = []

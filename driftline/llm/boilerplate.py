@@ -2,7 +2,8 @@
 
 Lines, and the sentences in them, are parsed down a tree of fixed depth: first by number of words, then
 word by word for the first ``DEPTH`` words, where a word holding a digit is a variable field.  Whatever
-follows is variable too.  A leaf is a template; templates that recur across documents are dropped.
+follows is variable too.  A leaf is a template; templates that recur across documents are dropped.  A path
+without any constant word, as in the rows of a table of numbers, says nothing: such units go by their exact text.
 
 Copies of one document repeat all its lines without any of them being boilerplate.  Copies and near copies
 therefore form one family, and a template must recur across families.  Families rest on sketches of whole
@@ -28,6 +29,7 @@ LEAST_WORDS = 4
 #: Line breaks, and the space after a sentence.
 BREAK = re.compile(r"(\n+|(?<=[.!?]) +)")
 DIGIT = re.compile(r"\d")
+LETTER = re.compile(r"[^\W\d_]")
 #: A sketch's places, the bands in which near copies meet, and the share of equal places that makes a near copy.
 PLACES, BANDS, NEAR = 64, 16, 0.7
 
@@ -39,7 +41,8 @@ def template(unit: str) -> int | None:
         return None
     path = words[:DEPTH]
     if DIGIT.search(unit):
-        path = ["\0" if DIGIT.search(w) else w for w in path]
+        masked = ["\0" if DIGIT.search(w) else w for w in path]
+        path = masked if LETTER.search(" ".join(masked)) else words
     leaf = xxhash.xxh3_64_intdigest(f"{len(words)} {' '.join(path)}")
     # the low bits carry the number of words, up to 255
     return ((leaf >> 8 << 8) | min(len(words), 255)) - (1 << 63)

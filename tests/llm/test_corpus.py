@@ -170,6 +170,14 @@ def test_a_long_shared_passage_does_not_make_documents_copies(spark):
         assert {r.doc_id: r.text for r in got} == {i: t.split("\n")[0] for i, t in rows}
 
 
+def test_rows_of_numbers_recur_only_as_written(spark):
+    r = random.Random(1)
+    rows = [(i, f"{made_text(i, 60)}.\n" + "\n".join(" ".join(str(r.randrange(10**6)) for _ in range(4)) for _ in range(5))
+             + f"\n| {i} | {i * i + 7} | 5\n{made_text(50 + i, 9)}") for i in range(12)]
+    docs = spark.createDataFrame([(i, t + "\n1 2 3 4 5 6") for i, t in rows], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in boilerplate.drop_recurring_lines(docs).collect()} == dict(rows)
+
+
 def test_classifiers_on_held_out_rows(spark):
     r = random.Random(4)
     rows = []

@@ -5,6 +5,9 @@ word by word for the first ``DEPTH`` words, where a word holding a digit is a va
 follows is variable too.  A leaf is a template; templates that recur across documents are dropped.  A path
 without any constant word, as in the rows of a table of numbers, says nothing: such units go by their exact text.
 
+Two different documents suffice for a passage: neighbouring units that together exceed ``PASSAGE_WORDS`` words
+and stand in both as they are.  Lines of a few words count too, once enough documents hold them.
+
 Copies of one document repeat all its lines without any of them being boilerplate.  Copies and near copies
 therefore form one family, and a template must recur across families.  Families rest on sketches of whole
 documents: a passage that different documents share sets only its part of a sketch and doesn't join them.
@@ -26,6 +29,7 @@ from driftline.llm.scratch import stored
 
 DEPTH = 8
 LEAST_WORDS = 4
+PASSAGE_WORDS = 50
 #: Line breaks, and the space after a sentence.
 BREAK = re.compile(r"(\n+|(?<=[.!?]) +)")
 DIGIT = re.compile(r"\d")
@@ -34,18 +38,51 @@ LETTER = re.compile(r"[^\W\d_]")
 PLACES, BANDS, NEAR = 64, 16, 0.7
 
 
-def template(unit: str) -> int | None:
-    """Leaf of the tree that a line or sentence belongs to; None below ``LEAST_WORDS`` words."""
-    words = unit.split()
-    if len(words) < LEAST_WORDS:
-        return None
+def template(unit: str, words: list[str]) -> int:
+    """Leaf of the tree that a line or sentence belongs to."""
     path = words[:DEPTH]
     if DIGIT.search(unit):
         masked = ["\0" if DIGIT.search(w) else w for w in path]
         path = masked if LETTER.search(" ".join(masked)) else words
     leaf = xxhash.xxh3_64_intdigest(f"{len(words)} {' '.join(path)}")
-    # the low bits carry the number of words, up to 255
-    return ((leaf >> 8 << 8) | min(len(words), 255)) - (1 << 63)
+    return numbered(leaf, min(len(words), PASSAGE_WORDS))
+
+
+def numbered(leaf: int, words: int) -> int:
+    """``leaf`` as a signed number whose low bits carry the number of words: above ``PASSAGE_WORDS`` for passages."""
+    return ((leaf >> 8 << 8) | words) - (1 << 63)
+
+
+def passages(units: list[str], sizes: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Shortest runs of units with more than ``PASSAGE_WORDS`` words from each start and to each end: (key, first, end)."""
+    if sum(sizes) <= PASSAGE_WORDS:
+        return
+    hashes = b"".join(xxhash.xxh3_64_digest(u.encode("utf-8", "surrogatepass")) for u in units)
+    first, total, before = 0, 0, -1
+    for end, size in enumerate(sizes, 1):
+        total += size
+        if total <= PASSAGE_WORDS:
+            continue
+        start = first
+        while total - sizes[first] > PASSAGE_WORDS:
+            total -= sizes[first]
+            first += 1
+        for at in {*range(max(start, before + 1), first + 1), first}:
+            yield numbered(xxhash.xxh3_64_intdigest(hashes[8 * at:8 * end]), PASSAGE_WORDS + 1), at, end
+        before = first
+
+
+def keys(parts: list[str]) -> Iterator[tuple[int, int, int]]:
+    """Templates and passages of a text split at ``BREAK``: (key, first unit, end).
+
+    Fewer than ``LEAST_WORDS`` words have a template only as a whole line.
+    """
+    units, words = parts[::2], [u.split() for u in parts[::2]]
+    for i, (unit, held) in enumerate(zip(units, words)):
+        line = (i == 0 or "\n" in parts[2 * i - 1]) and (i == len(units) - 1 or "\n" in parts[2 * i + 1])
+        if len(held) >= LEAST_WORDS or held and line:
+            yield template(unit, held), i, i + 1
+    yield from passages(units, [len(w) for w in words])
 
 
 def sketch(text: str) -> np.ndarray:
@@ -73,10 +110,13 @@ def without(text: str, dropped: set[int]) -> str:
     """``text`` without the units of ``dropped`` templates, and without up to three short units between two such."""
     parts = BREAK.split(text)
     units, breaks = parts[::2], parts[1::2] + [""]
-    gone = [None if (t := template(u)) is None else t in dropped for u in units]
+    gone = [False] * len(units)
+    for key, first, end in keys(parts):
+        if key in dropped:
+            gone[first:end] = [True] * (end - first)
     if True not in gone:
         return text
-    known = [i for i, g in enumerate(gone) if g is not None]
+    known = [i for i, g in enumerate(gone) if g or len(units[i].split()) >= LEAST_WORDS]
     for a, b in zip(known, known[1:]):
         if gone[a] and gone[b] and b - a <= 4:
             gone[a + 1:b] = [True] * (b - a - 1)
@@ -115,14 +155,16 @@ def recurring_templates(parsed: DataFrame, least_documents: int, least_evidence:
     seen = (texts.select(F.coalesce("class", "copy").alias("family"), F.explode("templates").alias("template")).distinct()
             .groupBy("template").agg(F.count(F.lit(1)).alias("families")))
     words = F.col("template").bitwiseAND(F.lit(255))
-    return seen.where((F.col("families") >= least_documents) & (F.col("families") * words >= least_evidence)).select("template")
+    enough = (F.col("families") >= least_documents) & (F.col("families") * words >= least_evidence)
+    return seen.where(enough | ((F.col("families") >= 2) & (words > PASSAGE_WORDS))).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_evidence: int = 32) -> DataFrame:
     """All rows of ``docs`` with recurring lines and sentences taken out of ``text``.
 
     A template recurs when at least ``least_documents`` families hold it, however many copies each has, and its
-    number of words times families is at least ``least_evidence``, so that short sentences need more evidence.  Added columns: ``removed_chars``, the code points taken out.
+    number of words times families is at least ``least_evidence``, so that short sentences need more evidence.
+    Passages of more than ``PASSAGE_WORDS`` words recur in two families.  Added columns: ``removed_chars``, the code points taken out.
 
     A NULL text stays NULL and an empty one empty; repeated rows are one family and are treated alike; an
     empty table gives an empty result; a ``removed_chars`` column is replaced.
@@ -132,7 +174,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_eviden
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].array
-            found = [list({t for u in BREAK.split(x)[::2] if (t := template(u)) is not None}) for x in texts]
+            found = [list({key for key, _, _ in keys(BREAK.split(x))}) for x in texts]
             sketches = [sketch(x) for x in texts]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
                                 "copy": [xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) - (1 << 63) for x in texts],

@@ -178,6 +178,26 @@ def test_rows_of_numbers_recur_only_as_written(spark):
     assert {r.doc_id: r.text for r in boilerplate.drop_recurring_lines(docs).collect()} == dict(rows)
 
 
+def test_passages_recur_in_two_documents_and_short_lines_in_many(spark):
+    passage = " ".join(made_text(900 + i, 9) + "." for i in range(7))
+    own = {i: made_text(i, 60) + "." for i in range(40)}
+    short = " ".join(made_text(990 + i, 9) + "." for i in range(5))  # 45 words: too few for two documents
+    rows = [(i, "\n".join([t, "Read more", made_text(100 + i, 9) + ". Oh well. " + made_text(200 + i, 9)]
+                          + [passage] * (i < 2) + [short] * (2 <= i < 4))) for i, t in own.items()]
+    got = {r.doc_id: r.text for r in boilerplate.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: t.replace("\nRead more", "").replace("\n" + passage, "") for i, t in rows}
+
+
+def test_passages_cover_whole_runs():
+    r = random.Random(2)
+    for _ in range(200):
+        sizes = [r.choice([0, 1, 3, 9, 20, 48, 60]) for _ in range(12)]
+        spans = {(first, end) for _, first, end in boilerplate.passages([str(i) for i in range(12)], sizes)}
+        long = [(i, j) for i in range(12) for j in range(i + 1, 13) if sum(sizes[i:j]) > boilerplate.PASSAGE_WORDS]
+        for i, j in long:
+            assert {u for a, b in spans if i <= a and b <= j for u in range(a, b)} >= {u for u in range(i, j) if sizes[u]}
+
+
 def test_classifiers_on_held_out_rows(spark):
     r = random.Random(4)
     rows = []

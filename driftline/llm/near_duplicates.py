@@ -7,11 +7,8 @@ each.  Two documents agree in a coordinate with a probability equal to their wei
 
 Documents whose signatures agree in a whole band are candidates.  A band's documents are not paired among
 themselves: each is compared with the band's leader, exactly, on the full multisets.  Where a band still
-holds documents of several classes afterwards, those outside its leader's class are compared with up to
-``MORE_LEADERS`` others of it, drawn anew for each band: with all of them in bands of that size, and in larger
-bands with so many over all shared bands that a document alike to a tenth of them is missed once in a
-million times.  The work thus grows with the documents and not with the square of a group.  Exact copies
-take part once.
+holds documents of several classes afterwards, its documents are joined on their rarest elements: two that
+are alike enough must share one of these, so no link among them is missed.  Exact copies take part once.
 """
 
 from __future__ import annotations
@@ -29,7 +26,6 @@ from driftline.llm.scratch import stored
 WORDS = 5
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
-MORE_LEADERS = 16
 #: Darts that fill all coordinates in nearly every case; a document lacking some throws more.
 DARTS = COORDINATES * (np.log(COORDINATES) + 3)
 
@@ -129,6 +125,31 @@ def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(close("_of_a", "_of_b")).select("a", "b")
 
 
+def rare_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``members`` (key, class) in different classes, with all that have at least this similarity.
+
+    With the elements of each text in one order, rarest first, the first element that two similar texts share stands
+    so early in both that enough others can follow.
+    """
+    @F.pandas_udf("array<int>")
+    def numbers(of: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(x, np.int32) for x in of], dtype=object)
+
+    held = members.join(texts, "key").select("key", "class", numbers("elements").alias("of")).select(
+        "key", "class", F.size("of").alias("n"), F.explode("of").alias("element"))
+    often = held.groupBy("element").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("often").asc_nulls_first(), "element")) - 1
+    early = lambda share: F.col("place") <= F.col("n") - F.ceil(share * F.col("n") - 1e-9)
+    rare = stored(held.join(often, "element", "left").withColumn("place", place)
+                  .where(F.col("often").isNotNull() & early(similarity)).drop("often"), "rare_elements")
+    x, y = rare.where(early(2 * similarity / (1 + similarity))).alias("x"), rare.alias("y")  # x: the shorter text
+    shorter = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.key") < F.col("y.key")))
+    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    enough = (1 + similarity) * most >= similarity * (F.col("x.n") + F.col("y.n")) - 1e-9
+    return (x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.class") != F.col("y.class")) & shorter & enough)
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: doc_id, key (of the text), class_id and ``kept``.
 
@@ -167,16 +188,11 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     links = stored(alike(pairs, texts, similarity), "links_to_leaders")
     classes = components(links)
-    # Bands that still hold several classes: compare the documents outside the leader's class with the rest.
-    own = shared.join(classes, F.col("b") == F.col("node"), "left").select("band", "a", "b", F.coalesce("class", "b").alias("class"))
-    leading = own.where("a = b").select("band", F.col("class").alias("leading"))
-    own = stored(own.join(leading, "band"), "bands_by_class")
-    outside = own.where("class != leading").select("band", F.col("b").alias("x"), F.col("class").alias("x_class"))
-    order = Window.partitionBy("band").orderBy(F.xxhash64("b", "band"), "b")
-    others = (own.withColumn("_order", F.row_number().over(order)).where(F.col("_order") <= MORE_LEADERS)
-              .select("band", F.col("b").alias("y"), "class"))
-    more = (outside.join(others, "band").where("x_class != class")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    # Bands that still hold several classes: find the links between these.
+    own = stored(shared.join(classes, F.col("b") == F.col("node"), "left").select("band", "b", F.coalesce("class", "b").alias("class")), "bands_by_class")
+    mixed_bands = own.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    members = own.join(mixed_bands, "band", "left_semi").select(F.col("b").alias("key"), "class").distinct()
+    more = rare_pairs(members, texts, similarity)
     further = stored(alike(more, texts, similarity), "further_links")
     if not further.isEmpty():
         classes = components(links.union(further))

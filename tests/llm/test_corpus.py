@@ -143,6 +143,16 @@ def test_near_duplicates_by_brute_force(spark):
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()} == set(label.values())
 
 
+def test_pairs_are_found_among_many_pages_of_one_form(spark):
+    form = made_text(1, 300)
+    rows = [(i, f"{form} {made_text(100 + i // 2, 10)} {made_text(1000 + i, 32)}") for i in range(200)]
+    bags = [set(near_duplicates.elements(t).tolist()) for _, t in rows]
+    alike = lambda i, j: len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j])
+    assert all(alike(i, j) == (i // 2 == j // 2) for i in range(200) for j in range(i))
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i // 2 * 2 for i in range(200)}
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     notice = "Copyright 2024 by nobody in particular. All the usual rights are reserved by someone."
     own = {i: made_text(i, 80) + "." for i in range(8)}

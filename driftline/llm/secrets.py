@@ -4,7 +4,7 @@ Strong candidates are reported wherever they stand: assignments to a name such a
 key identifiers and long hexadecimal strings.  Weak candidates (a bare mixed-case key, an account name,
 an endpoint) are common in harmless text, so they are reported only when a complementary part stands
 within ``REACH`` code points in the same text: a secret near an identifier or an endpoint.  The parts meet
-in an interval join on text and stretch of text, never as all pairs of a text.
+by text and stretch of text, the end of one near the start of the other, never as all pairs of a text.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ HEX = r"[0-9a-f]{24,}"
 #: Weak candidates by the part they play in a credential.
 WEAK = {
     "key": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]*[A-Z])(?=[A-Za-z0-9+/_=-]*[a-z])"
-           r"[A-Za-z0-9+/_=-]{32,128}(?![A-Za-z0-9+/_=-])",
+           r"[A-Za-z0-9+/_=-]{32,}(?![A-Za-z0-9+/_=-])",
     "account": r"(?i)(?:client_id|access_key_id|account|username|user)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@_.-]{3,}",
     "endpoint": r"(?i)(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x00-\x20\"'<>]{4,}",
 }
@@ -71,17 +71,18 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     parts = (found.where(F.size("weak") > 0)
              .select("row", F.explode(F.concat("strong", "weak")).alias("part"))
              .withColumn("role", F.when(F.col("part.kind").isin("access", "account"), "identifier")
-                         .when(F.col("part.kind") == "endpoint", "endpoint").otherwise("secret"))
-             .withColumn("stretch", F.floor(F.col("part.start") / reach)))
-    candidates = parts.where(F.col("part.rank") >= 3).alias("c")
+                         .when(F.col("part.kind") == "endpoint", "endpoint").otherwise("secret")))
+    # a part's two edges by stretch: even numbers where it ends and another may start, odd ones the other way round
+    start, end = (F.floor(F.col(f"part.{edge}") / reach) for edge in ("start", "end"))
+    candidates = parts.where(F.col("part.rank") >= 3).withColumn("edge", F.explode(F.array(2 * end, 2 * start + 1))).alias("c")
     near = (parts.select("row", F.col("part").alias("other"), F.col("role").alias("other_role"),
-                         F.explode(F.array(*[F.col("stretch") + d for d in (-1, 0, 1)])).alias("stretch")).alias("o"))
+                         F.explode(F.array(2 * start, 2 * (start - 1), 2 * end + 1, 2 * (end + 1) + 1)).alias("edge")).alias("o"))
     apart = F.greatest(F.col("o.other.start") - F.col("c.part.end"), F.col("c.part.start") - F.col("o.other.end"))
     complementary = ((F.col("c.role") != F.col("o.other_role"))
                      & ((F.col("c.role") == "secret") | (F.col("o.other_role") == "secret")))
-    linked = candidates.join(near, (F.col("c.row") == F.col("o.row")) & (F.col("c.stretch") == F.col("o.stretch"))
+    linked = candidates.join(near, (F.col("c.row") == F.col("o.row")) & (F.col("c.edge") == F.col("o.edge"))
                              & complementary & (apart <= reach) & (apart >= 0), "left_semi")
-    linked = linked.groupBy(F.col("row").alias("_row")).agg(F.collect_list("part").alias("linked"))
+    linked = linked.groupBy(F.col("row").alias("_row")).agg(F.collect_set("part").alias("linked"))
     none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,kind:string>>")
     return found.join(linked, F.col("row") == F.col("_row"), "left").select(
         "doc_id", F.array_sort(F.concat("strong", F.coalesce("linked", none))).alias("spans"))

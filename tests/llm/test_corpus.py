@@ -61,6 +61,19 @@ def test_secrets_spans(spark):
         ("assign", "password= 'hunter22"), ("access", "AKIA" + "Q7" * 8), ("hex", "0f" * 12), ("key", key)]
 
 
+def test_secrets_link_by_the_gap_between_parts(spark):
+    # made-up credentials
+    key, name, site = "aB3" + "dE5fG7hJ9k" * 10, "account=somebody", "https://host.example/" + "path/" * 180
+    long_key = "xY7" + "dE5fG7hJ9k" * 30
+    rows = []
+    for parts in ((key, name), (name, key), (site, key), (key, site), (long_key, name), (name, long_key)):
+        for gap in (2, 190, 200, 201):
+            for lead in (0, 150, 333):
+                rows.append((len(rows), " " * lead + parts[0] + " " * gap + parts[1], 2 * (gap <= 200)))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, parts int")).collect()
+    assert {r.doc_id: len(r.spans) for r in found} == {i: n for i, _, n in rows}
+
+
 def test_packing_is_exact_and_tight(spark):
     lengths = {n: random.Random(n).randint(0, 9) for n in range(1, 101)}
     used: dict[int, list] = {}

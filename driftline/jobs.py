@@ -22,10 +22,10 @@ from driftline.functions import (
     pseudonymize_name,
     summarize,
 )
-from driftline.operators import checks, cleanse, enrich, metrics, profiles, validate
+from driftline.operators import checks, cleanse, enrich, journeys, metrics, profiles, revenue, validate
 from driftline.operators.dedupe import latest_per_key
 from driftline.plans import silver as S
-from driftline.session import use_utc
+from driftline.session import use_utc, written_once
 from driftline.sources.feeds import read_feed
 
 
@@ -319,6 +319,38 @@ def experiment_readout_by_user_job(spark, root):
                                       silver_input(spark, root, "experiments"), match_on=("user_id",))
 
 
+def workspace_activation_path_job(spark, root):
+    """When each new workspace reached the activation stages in order, and how long publishing took."""
+    stages = silver_input(spark, root, "app_events").select("workspace_id", "event_name", "event_ts").where(
+        F.col("event_name").isin(*[name for name, _ in journeys.ACTIVATION_PATH]))
+    return journeys.activation_path(written_once(stages, "stage_events"))
+
+
+def experiment_readout_windowed_job(spark, root, window_days=7):
+    """Experiment readout counting only conversions within ``window_days`` after assignment."""
+    goals = silver_input(spark, root, "app_events").select("user_id", "workspace_id", "event_name", "event_ts")
+    return journeys.experiment_readout_windowed(goals, silver_input(spark, root, "experiments"), window_days)
+
+
+def _revenue(spark, root) -> tuple[DataFrame, DataFrame]:
+    """(changes of each workspace's revenue from month end to month end, the months to report)."""
+    from driftline.plans import history
+
+    bronze = _bronze_like(spark, root, "subscriptions")
+    versions = history.silver_versions(bronze, "subscriptions")
+    return revenue.revenue_changes(versions, history.FROM, history.TO), revenue.landing_months(bronze, S.LOADED)
+
+
+def mrr_movements_job(spark, root):
+    """Monthly bridge of recurring revenue: opening, new, expansion, contraction, churned, closing."""
+    return revenue.revenue_movements(*_revenue(spark, root))
+
+
+def mrr_cohort_retention_job(spark, root):
+    """Recurring revenue kept by each signup cohort, month by month."""
+    return revenue.revenue_cohort_retention(*_revenue(spark, root), silver_input(spark, root, "users_workspaces"))
+
+
 def mrr_by_plan_tier_job(spark, root):
     """Active subscriptions, workspaces and revenue per plan tier."""
     return metrics.mrr_by_plan_tier(silver_input(spark, root, "subscriptions"))

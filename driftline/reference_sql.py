@@ -500,3 +500,56 @@ GOLD_PUBLISH_SQL = (
     f"SELECT 'gold_workspace_retention', CAST(count(*) AS BIGINT) FROM ({WORKSPACE_RETENTION_SQL}) UNION ALL "
     f"SELECT 'gold_experiment_readout', CAST(count(*) AS BIGINT) FROM ({EXPERIMENT_READOUT_SQL}) UNION ALL "
     f"SELECT 'gold_support_topic_trends', CAST(count(*) AS BIGINT) FROM ({SUPPORT_TOPIC_TRENDS_SQL})")
+
+
+def _next_stage(stage: str, name: str, column: str, after: str) -> str:
+    return (f"{stage} AS (SELECT p.*, (SELECT min(e.event_ts) FROM silver_app_events e WHERE e.workspace_id = p.workspace_id "
+            f"AND e.event_name = '{name}' AND e.event_ts >= p.{after}) AS {column} FROM ")
+
+
+WORKSPACE_ACTIVATION_PATH_SQL = with_silver("app_events") + (
+    ", s1 AS (SELECT workspace_id, min(event_ts) AS signup_at FROM silver_app_events WHERE event_name = 'signup' GROUP BY 1), "
+    + _next_stage("s2", "create_project", "created_project_at", "signup_at") + "s1 p), "
+    + _next_stage("s3", "upload_asset", "uploaded_asset_at", "created_project_at") + "s2 p), "
+    + _next_stage("s4", "generate_asset", "generated_asset_at", "uploaded_asset_at") + "s3 p), "
+    + _next_stage("s5", "publish", "published_at", "generated_asset_at") + "s4 p) "
+    "SELECT *, CAST(1 + (created_project_at IS NOT NULL)::INT + (uploaded_asset_at IS NOT NULL)::INT + "
+    "(generated_asset_at IS NOT NULL)::INT + (published_at IS NOT NULL)::INT AS BIGINT) AS stages_reached, "
+    "CAST(floor((epoch_us(published_at) - epoch_us(signup_at)) / 1000000) AS BIGINT) AS seconds_to_publish FROM s5")
+
+
+def _in_time(name: str) -> str:
+    return (f"(SELECT count(*) > 0 FROM silver_app_events e WHERE e.user_id = x.user_id AND e.workspace_id = x.workspace_id "
+            f"AND e.event_name = '{name}' AND e.event_ts BETWEEN x.assigned_at AND x.assigned_at + INTERVAL 168 HOUR)")
+
+
+EXPERIMENT_READOUT_WINDOWED_SQL = with_silver("app_events", "experiments") + (
+    f"SELECT experiment_id, experiment_name, variant, CAST(count(*) AS BIGINT) AS assigned_users, "
+    f"CAST(count_if(g) AS BIGINT) AS generated_users, CAST(count_if(p) AS BIGINT) AS published_users, "
+    f"{half_up('count_if(p)', 'count(*)')} AS publish_conversion_rate FROM (SELECT x.*, {_in_time('generate_asset')} AS g, "
+    f"{_in_time('publish')} AS p FROM silver_experiments x) GROUP BY 1, 2, 3")
+
+# Subscriptions as they stood at every month's end, and each workspace's paid revenue then.
+_MONTH_ENDS = (
+    "months AS (SELECT unnest(generate_series(date_trunc('month', min(timezone('UTC', landed_at))), "
+    "date_trunc('month', max(timezone('UTC', landed_at))), INTERVAL 1 MONTH)) AS m FROM subscriptions), "
+    f"stood AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY m, subscription_id ORDER BY {_order(SU)}) AS _rn "
+    f"FROM ({checked(SU)}), months WHERE len(_errs) = 0 AND timezone('UTC', landed_at) < m + INTERVAL 1 MONTH) WHERE _rn = 1), "
+    f"r AS (SELECT m, workspace_id, CAST(sum({long_('monthly_recurring_revenue')}) AS BIGINT) AS paid FROM stood "
+    f"WHERE lower({norm('status')}) = 'active' AND {long_('monthly_recurring_revenue')} > 0 GROUP BY 1, 2)")
+MRR_MOVEMENTS_SQL = (
+    f"WITH {_MONTH_ENDS}, pair AS (SELECT m, workspace_id, sum(p) AS p, sum(c) AS c FROM (SELECT m, workspace_id, 0 AS p, paid AS c "
+    "FROM r UNION ALL SELECT m + INTERVAL 1 MONTH, workspace_id, paid, 0 FROM r) GROUP BY 1, 2) "
+    "SELECT strftime(m, '%Y-%m') AS revenue_month, "
+    + ", ".join(f"CAST(coalesce(sum({amount}), 0) AS BIGINT) AS {name}_revenue" for name, amount in (
+        ("opening", "p"), ("new", "CASE WHEN p = 0 THEN c END"), ("expansion", "CASE WHEN c > p AND p > 0 THEN c - p END"),
+        ("contraction", "CASE WHEN p > c AND c > 0 THEN p - c END"), ("churned", "CASE WHEN c = 0 THEN p END"), ("closing", "c")))
+    + " FROM months LEFT JOIN pair USING (m) GROUP BY m")
+MRR_COHORT_RETENTION_SQL = with_silver("users_workspaces") + (
+    f", {_MONTH_ENDS}, cohorts AS (SELECT workspace_id, date_trunc('month', min(signup_date)) AS k FROM silver_users_workspaces GROUP BY 1), "
+    "grid AS (SELECT k, m, (SELECT CAST(count(*) AS BIGINT) FROM r JOIN cohorts c USING (workspace_id) WHERE c.k = g.k AND r.m = g.m) AS n, "
+    "(SELECT CAST(coalesce(sum(paid), 0) AS BIGINT) FROM r JOIN cohorts c USING (workspace_id) WHERE c.k = g.k AND r.m = g.m) AS v "
+    "FROM (SELECT DISTINCT k, m FROM cohorts, months WHERE m >= k) g), "
+    "started AS (SELECT *, first_value(v) OVER (PARTITION BY k ORDER BY m) AS s FROM grid) "
+    "SELECT strftime(k, '%Y-%m') AS cohort_month, strftime(m, '%Y-%m') AS revenue_month, n AS paid_workspaces, "
+    f"v AS monthly_recurring_revenue, s AS starting_revenue, {half_up('v', 's')} AS revenue_retention FROM started")

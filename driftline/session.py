@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -29,3 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     return f"{shared_dir(spark)}/driftline/{job_name}/{uuid.uuid4().hex}"
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for plans that read it several times.
+
+    Later steps start from the written table, so a lost executor costs a re-read and not a recomputation.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ errors are reported in the order in which the columns are listed here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -43,6 +43,10 @@ class FeedContract:
     def type_of(self, column: str) -> str:
         return self.schema[column].dataType.simpleString()
 
+    def allowing(self, **values: tuple[str, ...]) -> FeedContract:
+        """This contract with further allowed values for the given enumerations."""
+        return replace(self, enums=self.enums | {c: (*self.enums[c], *more) for c, more in values.items()})
+
 
 APP_EVENTS = FeedContract(
     "app_events",

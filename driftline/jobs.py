@@ -8,6 +8,8 @@ under a fresh folder inside the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,17 +230,28 @@ def silver_support_feedback_job(spark, root):
     return silver_table(spark, root, "support_feedback")
 
 
+def _quarantined(entity: str) -> list:
+    """What identifies a quarantined row: entity, record key, drop, landing time, joined errors."""
+    return [F.lit(entity).alias("entity"), S.record_key(C.contract(entity)).alias("record_key"),
+            F.col(S.BATCH).alias("batch_id"), F.col(S.LOADED).alias("landed_at"),
+            F.col(validate.ERRORS).alias("validation_errors")]
+
+
 def all_quarantine(spark, root) -> DataFrame:
     """Invalid rows of all five feeds: entity, record key, drop, landing time, joined errors."""
-    out = None
-    for entity in C.ENTITIES:
-        feed = C.contract(entity)
-        q = quarantine_table(spark, root, entity).select(
-            F.lit(entity).alias("entity"), S.record_key(feed).alias("record_key"),
-            F.col(S.BATCH).alias("batch_id"), F.col(S.LOADED).alias("landed_at"),
-            F.col(validate.ERRORS).alias("validation_errors"))
-        out = q if out is None else out.unionByName(q)
-    return out
+    return reduce(DataFrame.unionByName, [quarantine_table(spark, root, e).select(*_quarantined(e)) for e in C.ENTITIES])
+
+
+#: Values that customers already send and the product now has.
+WIDER_CONTRACTS = {"app_events": C.APP_EVENTS.allowing(event_name=("download_export",)),
+                   "subscriptions": C.SUBSCRIPTIONS.allowing(plan_tier=("pro",))}
+
+
+def quarantine_repair_replay_job(spark, root, changed=WIDER_CONTRACTS):
+    """Every quarantined row validated again by the ``changed`` contracts: what still blocks it, if anything."""
+    return reduce(DataFrame.unionByName, [
+        validate.revalidate(quarantine_table(spark, root, e), changed.get(e, C.contract(e)))
+        .select(*_quarantined(e), "remaining_errors", "passes_now") for e in C.ENTITIES])
 
 
 def quarantine_rows_job(spark, root):

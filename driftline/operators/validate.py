@@ -93,3 +93,9 @@ def contract_split(df: DataFrame, contract: FeedContract) -> DataFrame:
         (F.size(ERRORS) == 0).alias("is_valid"),
         F.array_join(ERRORS, ";").alias("validation_errors"),
     )
+
+
+def revalidate(quarantine: DataFrame, changed: FeedContract) -> DataFrame:
+    """Quarantined raw rows with ``remaining_errors`` by a changed contract ('' for none) and ``passes_now``."""
+    errors = error_list(required_errors(quarantine, changed) + enum_errors(quarantine, changed) + type_errors(quarantine, changed))
+    return quarantine.withColumn("remaining_errors", F.array_join(errors, ";")).withColumn("passes_now", F.col("remaining_errors") == "")

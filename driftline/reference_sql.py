@@ -8,6 +8,8 @@ are spelled once below and composed into the statements.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from driftline.contracts import FEEDS, FeedContract
 
 WS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
@@ -162,6 +164,19 @@ def with_silver(*entities: str) -> str:
     return "WITH " + ", ".join(f"silver_{e} AS ({silver(e)})" for e in entities) + " "
 
 
+def quarantine_replayed(**allowed: str) -> str:
+    """Quarantined rows and their errors once the given enumeration columns also allow one more value."""
+    parts = []
+    for e, f in FEEDS.items():
+        wider = replace(f, enums={c: (*v, allowed[c]) if c in allowed else v for c, v in f.enums.items()})
+        key = " || '|' || ".join(f"coalesce({k}, '')" for k in f.primary_key) if len(f.primary_key) > 1 else f.primary_key[0]
+        now = codes_list(required_codes(wider) + enum_codes(wider) + type_codes(wider))
+        parts.append(f"SELECT '{e}' AS entity, {key} AS record_key, batch_id, timezone('UTC', landed_at) AS landed_at, "
+                     f"array_to_string(_errs, ';') AS validation_errors, array_to_string({now}, ';') AS remaining_errors, "
+                     f"len({now}) = 0 AS passes_now FROM ({checked(f)}) WHERE len(_errs) > 0")
+    return " UNION ALL ".join(parts)
+
+
 def quarantine_all() -> str:
     parts = []
     for e, f in FEEDS.items():
@@ -287,6 +302,7 @@ SILVER_EXPERIMENTS_SQL = silver("experiments")
 SILVER_SUPPORT_FEEDBACK_SQL = silver("support_feedback")
 
 QUARANTINE_ROWS_SQL = quarantine_all()
+QUARANTINE_REPAIR_REPLAY_SQL = quarantine_replayed(event_name="download_export", plan_tier="pro")
 QUARANTINE_MASKED_SQL = (f"SELECT user_id, {mask('email')} AS email, {pseudo('user_id')} AS full_name, workspace_id, "
                          f"workspace_name, role, region, acquisition_channel, signup_date, is_enterprise, batch_id, "
                          f"array_to_string(_errs, ';') AS _validation_errors FROM ({checked(US)}) WHERE len(_errs) > 0")

@@ -4,7 +4,7 @@ import datetime as dt
 
 from driftline.contracts import APP_EVENTS, SUBSCRIPTIONS
 from driftline.operators.dedupe import latest_per_key
-from driftline.operators.validate import contract_split, split_valid_invalid, with_errors
+from driftline.operators.validate import contract_split, revalidate, split_valid_invalid, with_errors
 from driftline.plans import silver as S
 from tests.feeds import event, feed_frame, subscription
 
@@ -115,3 +115,12 @@ def test_silver_users_hold_no_raw_personal_data(spark):
     assert (check.rows_checked, check.leaking_rows, check.status) == (3, 0, "PASS")
     raw_values = {v for r in raw for v in (r["email"], r["full_name"])}
     assert not raw_values & {v for r in silver.collect() for v in (r.email, r.full_name)}
+
+
+def test_wider_contract_frees_only_rows_without_other_errors(spark):
+    rows = [subscription("S1", "W1", " pro "), subscription("S2", "W1", "Pro"), subscription("S3", "W1", "pro", mrr="n/a")]
+    _, invalid = split_valid_invalid(feed_frame(spark, "subscriptions", rows), SUBSCRIPTIONS)
+    now = {r.subscription_id: (r.remaining_errors, r.passes_now) for r in revalidate(invalid, SUBSCRIPTIONS.allowing(plan_tier=("pro",))).collect()}
+    assert now == {"S1": ("", True), "S2": ("invalid_enum:plan_tier=Pro", False), "S3": ("invalid_type:monthly_recurring_revenue", False)}
+    same = revalidate(invalid, SUBSCRIPTIONS)
+    assert same.where("passes_now or remaining_errors != _validation_errors").isEmpty()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.llm import boilerplate, language, mixing, near_duplicates, neighbours, packing, quality, secrets, toxicity
+from driftline.llm import boilerplate, language, mixing, near_duplicates, neighbours, packing, quality, resampling, secrets, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -90,3 +90,8 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def drop_recurring_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines and sentences that recur across documents."""
     return boilerplate.drop_recurring_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def resample_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents drawn for its likeness to the benchmark texts, with everyone's scores."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

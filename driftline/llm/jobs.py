@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.llm import boilerplate, language, mixing, near_duplicates, neighbours, packing, quality, resampling, secrets, toxicity
+from driftline.llm import boilerplate, language, mixing, near_duplicates, neighbours, packing, quality, repeats, resampling, secrets, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -95,3 +95,9 @@ def drop_recurring_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def resample_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """The tenth of all documents drawn for its likeness to the benchmark texts, with everyone's scores."""
     return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def remove_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because a window of 35 words around them occurs elsewhere, and a digest of the rest."""
+    left = repeats.remove_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -15,6 +15,7 @@ each the words of up to ``PLACES`` windows with one gram, and equal windows alwa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,31 +39,61 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").split()
 
 
-class Hashed:
-    """Hashes of any runs of words of a text."""
-
-    def __init__(self, words: list[bytes]):
-        self.words = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
-        power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(len(words), base, np.uint64)], dtype=np.uint64)
-        self.shrink = power(pow(FACTOR, -1, 2**64))
-        self.sums = np.r_[np.uint64(0), np.cumsum(self.words * power(FACTOR)[:-1], dtype=np.uint64)]
-
-    def runs(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        return mixed((self.sums[start + length] - self.sums[start]) * self.shrink[start] + np.asarray(length, np.uint64))
-
-
-def segments(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows, gram and content of each segment of a text, and the hashed words."""
-    if len(words) < LENGTH:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none
-    hashed = Hashed(words)
-    grams = hashed.runs(np.arange(len(words) - GRAM + 1), GRAM)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, PLACES)
-    place = windows.argmin(axis=1) + np.arange(len(windows))
-    start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    count = np.diff(np.r_[start, len(windows)])
-    return start, count, grams[place[start]].view(np.int64), hashed.runs(start, count + LENGTH - 1).view(np.int64), hashed.words
+@lru_cache(maxsize=2)
+def powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(count, base, np.uint64)], dtype=np.uint64)
+
+
+class Runs:
+    """Hashes of any runs within a sequence of numbers."""
+
+    def __init__(self, of: np.ndarray):
+        room = max(2**20, 1 << len(of).bit_length())  # nearly always the same
+        self.sums = np.zeros(len(of) + 1, np.uint64)
+        np.cumsum(of * powers(FACTOR, room)[:len(of)], dtype=np.uint64, out=self.sums[1:])
+        self.shrink = powers(pow(FACTOR, -1, 2**64), room)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[end] - self.sums[start]) * self.shrink[start] + (end - start).astype(np.uint64))
+
+
+class Segments:
+    """Segments of some texts: each one's text, first window, number of windows, gram and content; and the hashed words."""
+
+    def __init__(self, texts: list[bytes]):
+        read = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+        space = (read == 32) | ((read >= 9) & (read <= 13))
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+        first, last = edges[::2], edges[1::2]
+        self.words = Runs(read.astype(np.uint64))(first, last)
+        begins = np.searchsorted(first, np.cumsum([1, *(len(t) + 1 for t in texts)]))  # each text's first word
+        text = np.repeat(np.arange(len(texts)), np.diff(begins))
+        self.text = self.start = self.windows = self.gram = self.content = np.zeros(0, np.int64)
+        if len(text) < LENGTH:
+            return
+        runs, at = Runs(self.words), np.arange(len(text) - GRAM + 1)
+        grams = runs(at, at + GRAM)
+        least, reach = grams, 1
+        while reach < PLACES:  # the smallest of 2, 4, 8 ... and at last of all grams in a window
+            step = min(reach, PLACES - reach)
+            least, reach = np.minimum(least[:-step], least[step:]), reach + step
+        whole = text[:len(least)] == text[LENGTH - 1:]
+        # The next window has another gram when a smaller one comes in, or when this one's first place goes out.
+        turns = np.r_[True, (least[1:] != least[:-1]) | (grams[:len(least) - 1] == least[:-1]) | ~whole[:-1]]
+        windows = np.flatnonzero(whole)
+        opens = np.flatnonzero(turns[windows])
+        at, self.windows = windows[opens], np.diff(np.r_[opens, len(windows)])
+        self.place, self.text, self.start = at, text[at], at - begins[text[at]]
+        self.gram, self.content = least[at].view(np.int64), runs(at, at + self.windows + LENGTH - 1).view(np.int64)
+
+
+def in_portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Segments]]:
+    """Rows with the segments of their texts, half a megabyte at a time."""
+    for batch in batches:
+        texts = [text or b"" for text in batch["text"].array]
+        portion = np.cumsum([len(t) for t in texts]) >> 19
+        for first, end in zip(*(np.flatnonzero(np.r_[True, portion[1:] != portion[:-1], True])[k] for k in (slice(-1), slice(1, None)))) if texts else ():
+            yield batch.iloc[first:end], Segments(texts[first:end])
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -92,11 +123,8 @@ def recurring_segments(texts: DataFrame) -> DataFrame:
     Words that a task sent lately are left out, so that copies don't repeat them.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text in batch["text"].array:
-                _, _, grams, contents, _ = segments(words_of(text))
-                if len(grams):
-                    yield pd.DataFrame({"gram": grams, "content": contents})
+        for _, found in in_portions(batches):
+            yield pd.DataFrame({"gram": found.gram, "content": found.content})
 
     grams = stored(texts.select("text").mapInPandas(cut, "gram long, content long").groupBy("gram").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("several")).where("n > 1").drop("n"), "recurring_grams")
@@ -105,17 +133,16 @@ def recurring_segments(texts: DataFrame) -> DataFrame:
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent = np.zeros(REMEMBERED, np.int64)
-        for batch in batches:
-            for doc_id, text_hash, text in zip(batch["doc_id"].array, batch["text_hash"].array, batch["text"].array):
-                start, count, grams, contents, hashed = segments(words_of(text))
-                at = np.flatnonzero(marked(twice.value, grams))
-                if not len(at):
-                    continue
-                told = ~marked(several.value, grams[at]) | (sent[contents[at] % REMEMBERED] == contents[at])
-                sent[contents[at] % REMEMBERED] = contents[at]
-                words = [None if t else hashed[s:s + n + LENGTH - 1].tobytes() for t, s, n in zip(told, start[at], count[at])]
-                yield pd.DataFrame({"doc_id": [doc_id] * len(at), "text_hash": text_hash, "start": start[at],
-                                    "windows": count[at], "gram": grams[at], "content": contents[at], "words": words})
+        for rows, found in in_portions(batches):
+            at = np.flatnonzero(marked(twice.value, found.gram))
+            content = found.content[at]
+            told = ~marked(several.value, found.gram[at]) | (sent[content % REMEMBERED] == content)
+            sent[content % REMEMBERED] = content
+            spans = zip(told, found.place[at], found.place[at] + found.windows[at] + LENGTH - 1) if len(at) else ()
+            of = rows.iloc[found.text[at]]
+            yield pd.DataFrame({"doc_id": of["doc_id"].array, "text_hash": of["text_hash"].array, "start": found.start[at],
+                                "windows": found.windows[at], "gram": found.gram[at], "content": content,
+                                "words": [None if known else found.words[a:b].tobytes() for known, a, b in spans]})
 
     return texts.mapInPandas(pick, "doc_id string, text_hash long, start long, windows long, gram long, content long, words binary")
 

@@ -35,7 +35,8 @@ from driftline.plans.audit import (
     ensure_ops_tables,
     utc_now,
 )
-from driftline.plans.tables import TableStore, drop_of, keyed_upsert
+from driftline.plans.deliveries import INCLUDED, LANDED, bronze_name, deliveries, include, note_landed
+from driftline.plans.tables import TableStore, keyed_upsert
 from driftline.session import use_utc
 from driftline.sources.feeds import read_feed
 
@@ -47,8 +48,6 @@ GOLD_TABLES = (
     "gold_experiment_readout",
     "gold_support_topic_trends",
 )
-NOTES = "_deliveries"  # beside each bronze table: one note per delivery of a drop
-EVERY_DROP = "*"  # notes a landing of all drops at once
 ENRICHED_TABLE = "silver/support_feedback_enriched"
 ENRICHED_COLUMNS = [
     "ticket_id", "created_at", "user_id", "workspace_id", "product_area", "priority", "resolution_status",
@@ -56,10 +55,6 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def bronze_name(entity: str) -> str:
-    return f"bronze/{entity}"
-
-
 def silver_name(entity: str) -> str:
     return f"silver/{entity}"
 
@@ -157,7 +152,6 @@ class Pipeline:
 
         def one(entity: str) -> tuple[str, int]:
             with self.audit.step(f"bronze_{entity}", batch_id) as rec:
-                self.store.announce(bronze_name(entity) + NOTES, batch_id)
                 rows = self.feed(entity).filter(F.col("batch_id") == batch_id)
                 n = self.store.write_partitions(bronze_name(entity), S.stamp_drop(rows, contract(entity)))
                 rec.input_count = rec.output_count = n
@@ -167,6 +161,9 @@ class Pipeline:
             return entity, n
 
         out = dict(run_parallel([lambda e=e: one(e) for e in ENTITIES]))
+        there = [(entity, batch_id) for entity, n in out.items() if n]
+        if there:
+            note_landed(self.store, self.spark.createDataFrame(there, "entity string, batch_id string"))
         landed = self.landed.get(batch_id)
         for entity, n in out.items():
             if n > 0 and landed is not None and (entity not in self.as_of or self.as_of[entity] < landed):
@@ -181,16 +178,14 @@ class Pipeline:
         """
         started = utc_now()
 
-        def land(entity: str) -> None:
-            self.store.announce(bronze_name(entity) + NOTES, EVERY_DROP)
-            self.store.write_partitions(bronze_name(entity), S.stamp_drop(self.feed(entity), contract(entity)))
-
-        run_parallel([lambda e=e: land(e) for e in ENTITIES])
+        run_parallel([lambda e=e: self.store.write_partitions(bronze_name(e), S.stamp_drop(self.feed(e), contract(e)))
+                      for e in ENTITIES])
         per_feed = [self.bronze(e).groupBy(S.BATCH).agg(F.count(F.lit(1)).alias("n"))
                     .select(F.lit(e).alias("entity"), "*") for e in ENTITIES]
         counts = per_feed[0]
         for p in per_feed[1:]:
             counts = counts.unionByName(p)
+        note_landed(self.store, counts.select("entity", F.col(S.BATCH).alias("batch_id")))
         drops = counts.select(S.BATCH).distinct()
         grid = drops.select(F.explode(F.array(*[F.lit(e) for e in ENTITIES])).alias("entity"), S.BATCH)
         ended = utc_now()
@@ -210,40 +205,39 @@ class Pipeline:
 
     # ---- task 3: silver -------------------------------------------------------------
     def silver_build(self, batch_id: str, updated_at: dt.datetime | None = None) -> list[tuple[str, int, int, int]]:
-        """Bring all silver tables and quarantines up to the drops in bronze.
+        """Bring all silver tables and quarantines up to the drops in bronze, however they were landed.
 
-        Each silver table says which deliveries it includes.  Drops it has never seen are merged into it; when one
-        was delivered again, or the table doesn't say, it is rebuilt from the whole bronze history.
+        Deliveries that silver doesn't include yet are merged into it.  When one of them brings a drop again that silver
+        has seen, the table is rebuilt from the whole bronze history.
         Returns (entity, input_rows, silver_rows, quarantined_rows) per entity that has rows.
         """
+        landed, included = deliveries(self.store, LANDED), deliveries(self.store, INCLUDED)
 
         def one(entity: str):
-            name = silver_name(entity)
-            notes = self.store.announced(bronze_name(entity) + NOTES)
-            bronze, current, included = self.bronze(entity), self.silver(entity), self.store.included(name)
+            name, notes, taken = silver_name(entity), landed.get(entity, set()), included.get(entity, set())
+            bronze, current = self.bronze(entity), self.silver(entity)
             if bronze is None or (current is None and bronze.isEmpty()):
                 return None
-            if included is not None and notes <= included and updated_at is None:
+            if current is not None and notes <= taken and updated_at is None:
                 self.audit.record(StepRecord(name.replace("/", "_"), batch_id, "SUCCESS", 0, self.store.count(name),
                                              "bronze unchanged; silver kept", utc_now(), utc_now()))
                 return entity, 0, self.store.count(name), 0
             with self.audit.step(f"silver_{entity}", batch_id) as rec:
                 as_of = updated_at or self.as_of.get(entity) or bronze.agg(F.max(S.LOADED)).first()[0]
                 self.as_of[entity] = as_of
-                fresh = {drop_of(n) for n in notes - (included or set())}
-                seen = {drop_of(n) for n in included or set()}
-                if included is None or updated_at is not None or fresh & seen or EVERY_DROP in fresh | seen:
-                    whole = included is None or updated_at is not None or EVERY_DROP in fresh
-                    s, q, n = self._rebuild(entity, bronze, None if whole else fresh, as_of)
+                fresh, seen = {drop for drop, _ in notes - taken}, {drop for drop, _ in taken}
+                if current is None or not taken or updated_at is not None or fresh & seen:
+                    s, q, n = self._rebuild(entity, bronze, fresh if taken and updated_at is None and current is not None else None, as_of)
                     rec.message = f"rebuilt from all bronze; {q} rows quarantined"
                 else:
                     s, q, n = self._merge_new_drops(entity, bronze, current, sorted(fresh), as_of)
                     rec.message = f"merged drop {', '.join(sorted(fresh))}; {q} rows quarantined"
-                self.store.mark_included(name, notes)
                 rec.input_count, rec.output_count = n, s
             return entity, n, s, q
 
-        return [r for r in run_parallel([lambda e=e: one(e) for e in ENTITIES]) if r is not None]
+        built = [r for r in run_parallel([lambda e=e: one(e) for e in ENTITIES]) if r is not None]
+        include(self.store, {entity: landed.get(entity, set()) - included.get(entity, set()) for entity, *_ in built})
+        return built
 
     def _rebuild(self, entity: str, bronze: DataFrame, fresh: set[str] | None, as_of) -> tuple[int, int, int]:
         """Silver from the whole bronze history; quarantine for the ``fresh`` drops, or all

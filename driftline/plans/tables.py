@@ -5,9 +5,9 @@
   marker is current.  A stopped write leaves no partial table visible, and a table
   can be rebuilt from itself (upsert) because readers never see a half-written one.
 * Drop-partitioned tables (bronze, quarantine) are partitioned by ``_batch_id`` and
-  written with dynamic partition overwrite.  Below a drop, ``_part`` says which write
-  brought the rows: rerunning a batch load replaces the drop's batch part, and a
-  repeated micro-batch replaces its own rows only.
+  written with dynamic partition overwrite.  A batch load replaces the whole drop, however
+  it came before.  A column ``_part`` says which micro-batch of a stream brought a row, so
+  that a stream adds to what it brought of the drop and a repeated micro-batch replaces its own rows.
 * Logs (audit, quality results, run summary) are append-only with a fixed schema.
 
 File-system calls go through Hadoop's FileSystem API, so roots may be on any
@@ -16,9 +16,8 @@ cluster file system.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -114,42 +113,20 @@ class TableStore:
             self._rows[path] = self.spark.read.parquet(path).count()
         return self._rows[path]
 
-    # ---- what a snapshot was built from --------------------------------------------
-    def announce(self, name: str, drop: str) -> None:
-        """Note, before ``drop`` is written, that what was built from ``name`` will lack it."""
-        fs, p = self._fs(f"{self.path(name)}/{quote(drop, safe='')}@{uuid.uuid4().hex}")
-        fs.create(p).close()
-
-    def announced(self, name: str) -> set[str]:
-        """All notes on ``name``, one per drop and delivery; ``drop_of`` tells the drop."""
-        fs, p = self._fs(self.path(name))
-        return {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
-
-    def mark_included(self, name: str, notes: set[str]) -> None:
-        """Record beside the current version which notes it takes into account."""
-        fs, p = self._fs(f"{self.current_path(name)}/_included")
-        out = fs.create(p)
-        out.write(bytearray("\n".join(sorted(notes)), "utf-8"))
-        out.close()
-
-    def included(self, name: str) -> set[str] | None:
-        """The notes the current version takes into account; None where it doesn't say."""
-        path = f"{self.current_path(name)}/_included"
-        if self.current_path(name) is None or not self._exists(path):
-            return None
-        fs, p = self._fs(path)
-        source = fs.open(p)
-        try:
-            return set(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8").split("\n"))
-        finally:
-            source.close()
-
     # ---- drop-partitioned tables ---------------------------------------------------
-    def write_partitions(self, name: str, df: DataFrame, partition_col: str = "_batch_id", part: str = "batch") -> int:
-        """Replace this ``part`` of the partitions present in ``df``; others stay.  Returns rows written."""
+    def write_partitions(self, name: str, df: DataFrame, partition_col: str = "_batch_id", part: str | None = None) -> int:
+        """Replace the partitions present in ``df``; others stay.  Returns the rows of ``df``.
+
+        With ``part`` (a stream's micro-batch), rows that other parts brought to these partitions stay too.
+        """
         obs = Observation(f"rows_{name}_{id(df)}")
-        (df.withColumn("_part", F.lit(part)).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col, "_part").parquet(self.path(name)))
+        rows = df.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn("_part", F.lit(part).cast("string"))
+        if part is not None and self._exists(self.path(name)):
+            schema = T.StructType([f for f in rows.schema if f.name != partition_col] + [T.StructField(partition_col, T.StringType())])
+            there = self.spark.read.schema(schema).parquet(self.path(name)).where(F.col("_part") != part)
+            rows = rows.unionByName(there.join(df.select(partition_col).distinct(), partition_col, "left_semi"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+             .parquet(self.path(name)))
         return int(obs.get["rows"])
 
     def partition_values(self, name: str, partition_col: str = "_batch_id") -> set[str]:
@@ -187,10 +164,6 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 
-def drop_of(note: str) -> str:
-    return unquote(note.rsplit("@", 1)[0])
-
-
 class DuplicateKeyError(ValueError):
     pass
 

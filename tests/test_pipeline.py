@@ -168,3 +168,24 @@ def test_csv_columns_go_by_each_files_header(spark, tmp_root):
     got = read_csv_drops(spark, tmp_root, "experiments").select("batch_id", "experiment_id", "user_id", "variant", "assigned_at")
     assert sorted(map(tuple, got.collect())) == [("d1", "EXP1", "U1", "control", ""), ("d2", "EXP2", "U2", "variant_a", "")]
     assert read_csv_drops(spark, tmp_root, "subscriptions").count() == 0
+
+
+@pytest.mark.parametrize("streamed_first", [True, False])
+def test_streamed_and_batch_drops_give_the_same_tables(spark, feeds, tmp_root, streamed_first):
+    from driftline.streaming import jobs as SJ
+    from tests.test_history_streaming import land
+
+    entity, landing = "app_events", f"{tmp_root}/landing"
+    p, drops = pipeline(spark, feeds, f"{tmp_root}/warehouse")
+
+    def stream(batch_id):
+        land(spark, landing, entity, [r for r in scenario.drops()[entity] if r["batch_id"] == batch_id])
+        SJ.stream_bronze(spark, landing, f"{tmp_root}/warehouse", [entity])
+
+    for i, batch_id in enumerate(drops):
+        for way in (stream, p.ingest_drop) if streamed_first else (p.ingest_drop, stream):  # delivered both ways
+            if i % 2 or way != p.ingest_drop or i == 0:
+                way(batch_id)
+        p.silver_build(batch_id)
+    assert p.bronze(entity).count() == len(scenario.drops()[entity])
+    assert rows(p.silver(entity), ["_silver_updated_at"]) == rows(jobs.silver_table(spark, feeds, entity), ["_silver_updated_at"])

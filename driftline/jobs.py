@@ -502,6 +502,29 @@ def gold_publish_job(spark, root):
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 
+def gold_publish_upsert_job(spark, root):
+    """The six gold tables upserted as of every month's end: rows inserted, replaced, restated and left alone."""
+    from driftline.plans.audit import ensure_ops_tables
+    from driftline.plans.publishing import publish_by_month
+
+    p, _ = _pipeline(spark, root, "gold_publish_upsert")
+    ensure_ops_tables(p.store)
+    landed = reduce(DataFrame.union, [_feed(spark, root, e).select(F.to_date(F.trunc("landed_at", "month"))) for e in C.ENTITIES])
+    months = sorted(row[0] for row in landed.distinct().collect())  # calendar months
+    return publish_by_month(p.store, p.audit, {e: _bronze_like(spark, root, e) for e in C.ENTITIES}, months)
+
+
+def former_customer_erasure_job(spark, root):
+    """Bronze users after the personal data of former customers' users is erased from every layer."""
+    from driftline.plans.erasure import ENTITY, erase_former_customers
+
+    p, _ = _loaded(spark, root, "former_customer_erasure")
+    p.silver_build(REPORT_BATCH)
+    erase_former_customers(p, REPORT_BATCH)
+    p.audit.flush()
+    return p.bronze(ENTITY).drop(S.SOURCE_FILE)
+
+
 def enrich_feedback_job(spark, root):
     """The enriched ticket table after enriching every current ticket."""
     p, _ = _loaded(spark, root, "enrich_feedback")

@@ -36,18 +36,12 @@ from driftline.plans.audit import (
     utc_now,
 )
 from driftline.plans.deliveries import INCLUDED, LANDED, bronze_name, deliveries, include, note_landed
+from driftline.plans.publishing import GRAIN, gold_tables
 from driftline.plans.tables import TableStore, keyed_upsert
 from driftline.session import use_utc
 from driftline.sources.feeds import read_feed
 
-GOLD_TABLES = (
-    "gold_daily_product_metrics",
-    "gold_activation_funnel",
-    "gold_feature_adoption",
-    "gold_workspace_retention",
-    "gold_experiment_readout",
-    "gold_support_topic_trends",
-)
+GOLD_TABLES = tuple(GRAIN)
 ENRICHED_TABLE = "silver/support_feedback_enriched"
 ENRICHED_COLUMNS = [
     "ticket_id", "created_at", "user_id", "workspace_id", "product_area", "priority", "resolution_status",
@@ -275,17 +269,9 @@ class Pipeline:
     # ---- task 4: gold ---------------------------------------------------------------
     def gold_frames(self) -> dict[str, tuple[DataFrame, str]]:
         """Gold table -> (plan, the silver table it is built from)."""
-        events = self.silver_or_empty("app_events")
-        subs = self.silver_or_empty("subscriptions")
-        exps = self.silver_or_empty("experiments")
-        return {
-            "gold_daily_product_metrics": (metrics.daily_product_metrics(events, subs), "app_events"),
-            "gold_activation_funnel": (metrics.activation_funnel(events), "app_events"),
-            "gold_feature_adoption": (metrics.feature_adoption(events), "app_events"),
-            "gold_workspace_retention": (metrics.workspace_retention(events), "app_events"),
-            "gold_experiment_readout": (metrics.experiment_readout(events, exps), "experiments"),
-            "gold_support_topic_trends": (enrich.support_topic_trends(self.enriched()), "support_feedback"),
-        }
+        tables = gold_tables(*[self.silver_or_empty(e) for e in ("app_events", "subscriptions", "experiments")], self.enriched())
+        source = {"gold_experiment_readout": "experiments", "gold_support_topic_trends": "support_feedback"}
+        return {name: (table, source.get(name, "app_events")) for name, table in tables.items()}
 
     def enriched(self) -> DataFrame:
         """The enriched ticket table if it was made from current silver, else the keyword enrichment of silver."""

@@ -104,6 +104,13 @@ class TableStore:
         self._rows[path] = int(obs.get["rows"])
         return self._rows[path]
 
+    def empty_older(self, name: str) -> None:
+        """Overwrite every version but the current one with no rows, where old values must not survive."""
+        current, schema = self.current_path(name), self.read(name).schema
+        for v in self._versions(name):
+            if self._version_path(name, v) != current:
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._version_path(name, v))
+
     def count(self, name: str) -> int:
         """Rows of the current version; 0 for a table never written."""
         path = self.current_path(name)
@@ -117,10 +124,13 @@ class TableStore:
     def write_partitions(self, name: str, df: DataFrame, partition_col: str = "_batch_id", part: str | None = None) -> int:
         """Replace the partitions present in ``df``; others stay.  Returns the rows of ``df``.
 
-        With ``part`` (a stream's micro-batch), rows that other parts brought to these partitions stay too.
+        With ``part`` (a stream's micro-batch), rows that other parts brought to these partitions stay too.  Rows read
+        from the table itself keep their own ``_part``.
         """
         obs = Observation(f"rows_{name}_{id(df)}")
-        rows = df.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn("_part", F.lit(part).cast("string"))
+        rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if "_part" not in df.columns:
+            rows = rows.withColumn("_part", F.lit(part).cast("string"))
         if part is not None and self._exists(self.path(name)):
             schema = T.StructType([f for f in rows.schema if f.name != partition_col] + [T.StructField(partition_col, T.StringType())])
             there = self.spark.read.schema(schema).parquet(self.path(name)).where(F.col("_part") != part)

@@ -569,3 +569,12 @@ MRR_COHORT_RETENTION_SQL = with_silver("users_workspaces") + (
     "started AS (SELECT *, first_value(v) OVER (PARTITION BY k ORDER BY m) AS s FROM grid) "
     "SELECT strftime(k, '%Y-%m') AS cohort_month, strftime(m, '%Y-%m') AS revenue_month, n AS paid_workspaces, "
     f"v AS monthly_recurring_revenue, s AS starting_revenue, {half_up('v', 's')} AS revenue_retention FROM started")
+
+_OWN = f"CASE WHEN NOT {blank('u.workspace_id')} THEN u.workspace_id IN (SELECT * FROM former) END"
+FORMER_CUSTOMER_ERASURE_SQL = with_silver("subscriptions") + (
+    ", former AS (SELECT workspace_id FROM silver_subscriptions GROUP BY 1 HAVING bool_and(status = 'cancelled')), "
+    f"gone AS (SELECT user_id FROM users_workspaces u WHERE NOT {blank('user_id')} GROUP BY 1 HAVING bool_and({_OWN})), "
+    f"marked AS (SELECT *, CASE WHEN {blank('user_id')} THEN coalesce({_OWN}, FALSE) ELSE user_id IN (SELECT * FROM gone) END AS e "
+    "FROM users_workspaces u) SELECT "
+    + ", ".join(f"CASE WHEN e AND NOT {blank(c)} THEN 'erased' ELSE {c} END AS {c}" if c in ("email", "full_name") else c for c in US.schema.names)
+    + ", batch_id AS _batch_id, timezone('UTC', landed_at) AS _loaded_at FROM marked")

@@ -9,7 +9,7 @@ from tests.compare import diff, duckdb_views
 # Jobs whose reference SQL replays every landing time; they are compared on the small tables only.
 HISTORY = {"gold_after_each_drop", "gold_incremental_upsert", "incremental_enrichment",
            "late_arrival_replay", "batch_rerun_restart"}
-WRITES = {"bronze_ingest", "silver_build", "gold_publish"}
+WRITES = {"bronze_ingest", "silver_build", "gold_publish", "former_customer_erasure"}
 READ_ONLY = sorted(n for n in all_reference_sql() if n not in HISTORY | WRITES)
 
 
@@ -31,7 +31,7 @@ def test_history_matches_reference(spark, data_dir):
     assert diff(jobs.gold_after_each_drop_job(spark, root), con, all_reference_sql()["gold_after_each_drop"]) is None
 
 
-@pytest.mark.parametrize("name", ["silver_build", "gold_publish"])
+@pytest.mark.parametrize("name", ["silver_build", "gold_publish", "former_customer_erasure"])
 def test_write_jobs_match_reference(spark, data_dir, name):
     root = f"{data_dir}/sf0.001"
     assert diff(getattr(jobs, f"{name}_job")(spark, root), duckdb_views(root), all_reference_sql()[name]) is None

@@ -8,7 +8,7 @@ under a fresh folder inside the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,29 +205,41 @@ def late_event_profile_job(spark, root):
 
 # ---- silver and quarantine ----------------------------------------------------------
 
+def _silver_written(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The silver table of one feed, written with its quarantine and an audit row, and read back."""
+    p, _ = _pipeline(spark, root, f"silver_{entity}")
+    bronze = _bronze_like(spark, root, entity)
+    with p.audit.step(f"silver_{entity}", REPORT_BATCH) as record:
+        as_of = bronze.agg(F.max(S.LOADED)).first()[0]
+        record.output_count, quarantined, record.input_count = p.rebuild(entity, bronze, None, as_of)
+        record.message = f"{quarantined} rows quarantined"
+    p.audit.flush()
+    return p.silver(entity)
+
+
 def silver_app_events_job(spark, root):
     """The current silver events: latest valid version of each event, typed."""
-    return silver_table(spark, root, "app_events")
+    return _silver_written(spark, root, "app_events")
 
 
 def silver_users_workspaces_job(spark, root):
     """The current silver users: latest valid version, personal data masked."""
-    return silver_table(spark, root, "users_workspaces")
+    return _silver_written(spark, root, "users_workspaces")
 
 
 def silver_subscriptions_job(spark, root):
     """The current silver subscriptions: latest valid version, tier and status normalised, typed."""
-    return silver_table(spark, root, "subscriptions")
+    return _silver_written(spark, root, "subscriptions")
 
 
 def silver_experiments_job(spark, root):
     """The current silver assignments: latest valid version per experiment and user."""
-    return silver_table(spark, root, "experiments")
+    return _silver_written(spark, root, "experiments")
 
 
 def silver_support_feedback_job(spark, root):
     """The current silver tickets: latest valid version, text normalised and fingerprinted."""
-    return silver_table(spark, root, "support_feedback")
+    return _silver_written(spark, root, "support_feedback")
 
 
 def _quarantined(entity: str) -> list:
@@ -255,8 +267,12 @@ def quarantine_repair_replay_job(spark, root, changed=WIDER_CONTRACTS):
 
 
 def quarantine_rows_job(spark, root):
-    """Every invalid raw row of the five feeds with its key, drop and joined errors."""
-    return all_quarantine(spark, root)
+    """Every invalid raw row of the five feeds with its key, drop and joined errors, from the written quarantine."""
+    from driftline.plans.pipeline import run_parallel
+
+    p, _ = _pipeline(spark, root, "quarantine_rows")
+    run_parallel([lambda e=e: p.write_quarantine(e, quarantine_table(spark, root, e), None) for e in C.ENTITIES])
+    return reduce(DataFrame.unionByName, [p.quarantine(e).select(*_quarantined(e)) for e in C.ENTITIES])
 
 
 def quarantine_masked_job(spark, root):
@@ -279,22 +295,38 @@ def quarantine_volume_job(spark, root):
 
 # ---- metrics ------------------------------------------------------------------------
 
+def published(table: str):
+    """A job whose rows are written as ``table`` and read back; ``job.plan`` gives them without writing."""
+    def wrap(plan):
+        @wraps(plan)
+        def job(spark, root):
+            return written_once(plan(spark, root), table)
+
+        job.plan = plan
+        return job
+
+    return wrap
+
+
 def subscription_snapshot_job(spark, root):
     """Distinct paying workspaces and their summed recurring revenue, now."""
     return metrics.subscription_snapshot(silver_input(spark, root, "subscriptions"))
 
 
+@published("gold_daily_product_metrics")
 def daily_product_metrics_job(spark, root):
     """Per event day: active users, workspaces, publishes, with the current subscription snapshot."""
     return metrics.daily_product_metrics(silver_input(spark, root, "app_events"),
                                          silver_input(spark, root, "subscriptions"))
 
 
+@published("gold_activation_funnel")
 def activation_funnel_job(spark, root):
     """Per event day: workspaces reaching each activation stage, stages independent."""
     return metrics.activation_funnel(silver_input(spark, root, "app_events"))
 
 
+@published("gold_feature_adoption")
 def feature_adoption_job(spark, root):
     """Per event day and name: distinct users, workspaces and events."""
     return metrics.feature_adoption(silver_input(spark, root, "app_events"))
@@ -310,6 +342,7 @@ def approx_feature_adoption_job(spark, root):
     return metrics.approx_feature_adoption(silver_input(spark, root, "app_events"))
 
 
+@published("gold_workspace_retention")
 def workspace_retention_job(spark, root):
     """Cohort retention as published: each cell divided by itself."""
     return metrics.workspace_retention(silver_input(spark, root, "app_events"))
@@ -320,6 +353,7 @@ def workspace_retention_first_month_job(spark, root):
     return metrics.workspace_retention(silver_input(spark, root, "app_events"), first_month_denominator=True)
 
 
+@published("gold_experiment_readout")
 def experiment_readout_job(spark, root):
     """Per experiment variant: assigned users and goal conversions in the same workspace."""
     return metrics.experiment_readout(silver_input(spark, root, "app_events"),
@@ -389,6 +423,7 @@ def enriched_tickets(spark, root) -> DataFrame:
     return enrich.mock_enrich(f)
 
 
+@published("gold_support_topic_trends")
 def support_topic_trends_job(spark, root):
     """Per ticket day and topic: tickets, negative tickets, mean confidence."""
     return enrich.support_topic_trends(enriched_tickets(spark, root))
@@ -425,7 +460,7 @@ def invalid_event_name_check_job(spark, root):
 def publish_reconciliation_check_job(spark, root):
     """Check: silver publish events equal the gold daily publish total."""
     events = silver_input(spark, root, "app_events")
-    return checks.publish_reconciliation(events, daily_product_metrics_job(spark, root))
+    return checks.publish_reconciliation(events, daily_product_metrics_job.plan(spark, root))
 
 
 def null_summary_fields_check_job(spark, root):

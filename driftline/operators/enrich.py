@@ -201,13 +201,16 @@ def checked_replies(tickets: pd.DataFrame, replies: Sequence[dict]) -> pd.DataFr
     return rows
 
 
-def provider_enrich(tickets: DataFrame, provider: Provider) -> DataFrame:
+def provider_enrich(tickets: DataFrame, provider: Provider, most_calls: int = 32) -> DataFrame:
     """ticket_id plus the five fields from a Python provider.
 
-    Tickets are asked about where they lie, batch by batch, so no task holds more than one batch of replies;
-    a provider that must not be asked too often limits that itself.  A provider error or an incomplete reply
-    fails the job.
+    Tickets are asked about batch by batch, so no task holds more than one batch of replies.  At most ``most_calls``
+    calls are open in all tasks together: a provider makes ``at_once`` of them for a batch (one, if it doesn't say), and
+    there are only as many tasks as that allows.  A provider error or an incomplete reply fails the job.
     """
+    tasks = most_calls // getattr(provider, "at_once", 1)
+    if not tasks:
+        raise ValueError(f"the provider makes more than {most_calls} calls at once")
     wanted = ["ticket_id", "feedback_text", *CONTEXT_FIELDS]
     asked = tickets.select(*[F.col(c) if c in tickets.columns else F.lit(None).cast("string").alias(c) for c in wanted])
 
@@ -215,7 +218,7 @@ def provider_enrich(tickets: DataFrame, provider: Provider) -> DataFrame:
         for batch in batches:
             yield checked_replies(batch, provider(batch))
 
-    return asked.mapInPandas(answer, T.StructType([T.StructField("ticket_id", T.StringType()), *RESULT_SCHEMA]))
+    return asked.repartition(tasks).mapInPandas(answer, T.StructType([T.StructField("ticket_id", T.StringType()), *RESULT_SCHEMA]))
 
 
 def support_topic_trends(enriched: DataFrame) -> DataFrame:

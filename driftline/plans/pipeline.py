@@ -221,7 +221,7 @@ class Pipeline:
                 self.as_of[entity] = as_of
                 fresh, seen = {drop for drop, _ in notes - taken}, {drop for drop, _ in taken}
                 if current is None or not taken or updated_at is not None or fresh & seen:
-                    s, q, n = self._rebuild(entity, bronze, fresh if taken and updated_at is None and current is not None else None, as_of)
+                    s, q, n = self.rebuild(entity, bronze, fresh if taken and updated_at is None and current is not None else None, as_of)
                     rec.message = f"rebuilt from all bronze; {q} rows quarantined"
                 else:
                     s, q, n = self._merge_new_drops(entity, bronze, current, sorted(fresh), as_of)
@@ -233,7 +233,7 @@ class Pipeline:
         include(self.store, {entity: landed.get(entity, set()) - included.get(entity, set()) for entity, *_ in built})
         return built
 
-    def _rebuild(self, entity: str, bronze: DataFrame, fresh: set[str] | None, as_of) -> tuple[int, int, int]:
+    def rebuild(self, entity: str, bronze: DataFrame, fresh: set[str] | None, as_of) -> tuple[int, int, int]:
         """Silver from the whole bronze history; quarantine for the ``fresh`` drops, or all
         (validation is row-local, so other drops' quarantine partitions cannot change)."""
         seen = Observation(f"in_{entity}_{id(bronze)}")

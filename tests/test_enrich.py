@@ -116,3 +116,11 @@ def test_topic_trends_by_day(spark):
                    for r in enrich.support_topic_trends(df).collect())
     assert found == [("2025-12-31", "editor_crash", 1, 1, 0.5), ("2026-01-01", "editor_crash", 3, 2, 0.25),
                      ("2026-01-01", "unknown", 2, 0, 0.5)]
+
+
+def test_calls_of_all_tasks_together_are_bounded(spark):
+    tickets = feed_frame(spark, "support_feedback", [ticket(f"T{i}", "slow") for i in range(50)])
+    service = enrich.TextModelService("https://text-model.invalid", at_once=4)
+    assert enrich.provider_enrich(tickets, service, most_calls=11).rdd.getNumPartitions() == 2
+    with pytest.raises(ValueError):
+        enrich.provider_enrich(tickets, service, most_calls=3)

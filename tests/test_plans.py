@@ -6,12 +6,23 @@ from contextlib import redirect_stdout
 import pytest
 
 from driftline import jobs
+from driftline.contracts import ENTITIES
 from driftline.reference_sql import all_reference_sql
 
 READ_ONLY = sorted(n for n in all_reference_sql()
                    if n not in {"gold_incremental_upsert", "incremental_enrichment", "late_arrival_replay",
                                 "batch_rerun_restart", "bronze_ingest", "silver_build", "gold_publish",
-                                "provider_enrich"})
+                                "provider_enrich", "former_customer_erasure"})
+
+
+def planned(spark, root, name):
+    """What a job computes, before it is written."""
+    job = getattr(jobs, f"{name}_job")
+    if name == "quarantine_rows":
+        return jobs.all_quarantine(spark, root)
+    if name.removeprefix("silver_") in ENTITIES:
+        return jobs.silver_table(spark, root, name.removeprefix("silver_"))
+    return getattr(job, "plan", job)(spark, root)
 
 
 def plan_text(df) -> str:
@@ -23,7 +34,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_evaluation(spark, data_dir, name):
-    plan = plan_text(getattr(jobs, f"{name}_job")(spark, f"{data_dir}/sf0.001"))
+    plan = plan_text(planned(spark, f"{data_dir}/sf0.001", name))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan, f"{name} evaluates Python: {node}"
 
@@ -35,7 +46,7 @@ def test_projection_reaches_the_scan(spark, data_dir):
 
 
 def test_snapshot_is_a_scalar_subquery_in_daily_metrics(spark, data_dir):
-    plan = plan_text(jobs.daily_product_metrics_job(spark, f"{data_dir}/sf0.001"))
+    plan = plan_text(jobs.daily_product_metrics_job.plan(spark, f"{data_dir}/sf0.001"))
     assert "Subquery" in plan  # the one-row subscription snapshot, evaluated once
     for join in ("BroadcastNestedLoopJoin", "CartesianProduct", "BroadcastExchange"):
         assert join not in plan

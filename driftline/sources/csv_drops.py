@@ -18,17 +18,18 @@ MULTILINE_FEEDS = {"support_feedback"}
 
 def files_by_header(spark: SparkSession, root: str, source_file: str) -> dict[str, list[str]]:
     """Paths of a feed's files, by their header line: drops may order or omit columns differently."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/{source_file}")
-    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
-    paths = [status.getPath().toString() for status in found or []]
-    if not paths:
-        return {}
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("at"),
-                                          F.monotonically_increasing_id().alias("line"), "value")
-    first = lines.where("at = 0").groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/{source_file}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     headers: dict[str, list[str]] = {}
-    for row in first.collect():  # one row for each file
-        headers.setdefault(row["header"], []).append(row["path"])
+    for status in files.globStatus(folder) or []:  # one line of each file is read
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(files.open(status.getPath()), "UTF-8"))
+        try:
+            header = lines.readLine()
+        finally:
+            lines.close()
+        if header is not None:
+            headers.setdefault(header, []).append(status.getPath().toString())
     return headers
 
 

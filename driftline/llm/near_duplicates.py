@@ -6,14 +6,16 @@ Each dart belongs to one of ``COORDINATES`` coordinates, and a document's signat
 each.  Two documents agree in a coordinate with a probability equal to their weighted Jaccard similarity.
 
 Documents whose signatures agree in a whole band are candidates.  A band's documents are not paired among
-themselves: each is compared with the band's leader, exactly, on the full multisets.  Where a band still
-holds documents of several classes afterwards, its documents are joined on their rarest elements: two that
-are alike enough must share one of these, so no link among them is missed.  Exact copies take part once.
+themselves: each is compared with the band's leader, exactly, on the full multisets.  Where the others
+still belong to several classes, one of them leads next, and is compared with those of other classes.  What
+a few such rounds leave apart is joined on its rarest elements: two documents that are alike enough must
+share one of these, so no link among them is missed.  Exact copies take part once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ from driftline.llm.scratch import stored
 WORDS = 5
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
+#: Rounds with further leaders.  Each costs at most one comparison per document and band.
+FURTHER_LEADERS = 3
 #: Darts that fill all coordinates in nearly every case; a document lacking some throws more.
 DARTS = COORDINATES * (np.log(COORDINATES) + 3)
 
@@ -116,13 +120,38 @@ def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
         def one(x: bytes, y: bytes) -> bool:
-            both = np.concatenate([np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)])
-            both.sort()
+            both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+            both.sort(kind="stable")  # two sorted halves
             common = int((both[1:] == both[:-1]).sum())
             return common >= similarity * (len(both) - common) - 1e-9
         return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    return pairs.join(first, "a").join(second, "b").where(close("_of_a", "_of_b")).select("a", "b")
+    return pairs.join(first, "a").join(second, "b").where(close("_of_a", "_of_b")).select(*pairs.columns)
+
+
+def follow_leaders(bands: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Compare the members of each band with some of them, one leader after the other.
+
+    ``bands`` holds (band, key, class).  Returns the links found (a, b), and the rows of ``bands`` not yet compared with
+    each other, in the classes that these links make.
+    """
+    found = []
+    for _ in range(FURTHER_LEADERS):
+        leader = F.min(F.struct(F.xxhash64("band", "key"), "key", "class"))  # another one in each band
+        leaders = several_classes(bands, leader.alias("_first")).select(
+            "band", F.col("_first.key").alias("leader"), F.col("_first.class").alias("led"))
+        bands = stored(bands.join(leaders, "band"), "led_bands")
+        pairs = bands.where("class != led").select(F.col("leader").alias("a"), F.col("key").alias("b"), "led", "class").distinct()
+        found.append(stored(alike(pairs, texts, similarity), "links_to_further_leaders"))
+        merged = components(found[-1].select(F.col("led").alias("a"), F.col("class").alias("b"))).withColumnRenamed("class", "merged")
+        bands = bands.where("key != leader").join(merged, F.col("class") == F.col("node"), "left").select(
+            "band", "key", F.coalesce("merged", "class").alias("class"))
+    return reduce(DataFrame.union, found).select("a", "b"), stored(bands, "bands_left")
+
+
+def several_classes(bands: DataFrame, *more: Column) -> DataFrame:
+    """The bands whose members (band, key, class) belong to more than one class, with ``more`` aggregates."""
+    return bands.groupBy("band").agg(F.min("class").alias("_least"), F.max("class").alias("_most"), *more).where("_least != _most")
 
 
 def rare_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -131,9 +160,9 @@ def rare_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataF
     With the elements of each text in one order, rarest first, the first element that two similar texts share stands
     so early in both that enough others can follow.
     """
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<long>")
     def numbers(of: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(x, np.int32) for x in of], dtype=object)
+        return pd.Series([np.frombuffer(x, np.int64) for x in of], dtype=object)
 
     held = members.join(texts, "key").select("key", "class", numbers("elements").alias("of")).select(
         "key", "class", F.size("of").alias("n"), F.explode("of").alias("element"))
@@ -177,7 +206,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     def dissect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["elements"] = [(elements(t) >> np.uint64(32)).astype(np.uint32).tobytes() for t in batch["text"].array]
+            batch["elements"] = [np.sort(elements(t)).tobytes() for t in batch["text"].array]
             yield batch[["key", "elements"]]
 
     wanted = distinct.join(shared.select(F.col("b").alias("key")).distinct(), "key").select(
@@ -188,14 +217,13 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     links = stored(alike(pairs, texts, similarity), "links_to_leaders")
     classes = components(links)
-    # Bands that still hold several classes: find the links between these.
-    own = stored(shared.join(classes, F.col("b") == F.col("node"), "left").select("band", "b", F.coalesce("class", "b").alias("class")), "bands_by_class")
-    mixed_bands = own.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    members = own.join(mixed_bands, "band", "left_semi").select(F.col("b").alias("key"), "class").distinct()
-    more = rare_pairs(members, texts, similarity)
-    further = stored(alike(more, texts, similarity), "further_links")
-    if not further.isEmpty():
-        classes = components(links.union(further))
+    # Members of a band that were only compared with its leader: find the links between their classes.
+    followers = shared.where("a != b").join(classes, F.col("b") == F.col("node"), "left")
+    further, left = follow_leaders(stored(followers.select("band", F.col("b").alias("key"), F.coalesce("class", "b").alias("class")), "followers"),
+                                   texts, similarity)
+    members = left.join(several_classes(left), "band", "left_semi").select("key", "class").distinct()
+    last = stored(alike(rare_pairs(members, texts, similarity), texts, similarity), "last_links")
+    classes = components(links.union(further).union(last))
 
     named = distinct.join(classes, F.col("key") == F.col("node"), "left").select(
         "key", F.coalesce("class", "key").alias("class"), "doc_id")

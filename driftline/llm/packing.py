@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from driftline.llm.scratch import stored
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Words whose ids a Python worker remembers, about 200 bytes each.
-CACHED_WORDS = 1_200_000
+#: Words whose ids a task remembers, about 200 bytes each.
+CACHED_WORDS = 800_000
 ROWS_TO_NUMBER_AT_ONCE = 50_000
 
 
@@ -35,7 +35,7 @@ class WordCoder:
     """Token ids of texts, for a tokenizer that lower-cases and whose tokens never hold white space.
 
     Such a tokenizer treats every word by itself, and letters apart from the marks that follow them.  Each
-    distinct word is therefore encoded once, and remembered for the texts to come.
+    distinct word is therefore encoded once, and remembered for the texts to come, until :meth:`forget`.
     """
 
     BETWEEN = "\x01"
@@ -49,13 +49,17 @@ class WordCoder:
         self.latin.normalizer = normalizers.Sequence([])  # lower-case Latin letters are normal already
         self.any.encode_special_tokens = self.latin.encode_special_tokens = True
         self.mark = self.any.encode(self.BETWEEN, add_special_tokens=False).ids
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory that the words take."""
         self.known: dict[str, bytes] = {"": b""}
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; NULL has none."""
         texts = [(t or "").replace("\u03a3", "\u03c3").lower().replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+            self.forget()
         self.learn(set().union(*[filterfalse(self.known.__contains__, words) for words in texts]))
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
@@ -102,6 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                         part = ids[start:start + size]
                         rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+        coder.forget()  # later tasks of other jobs run in the same Python worker
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECE)
 

@@ -24,7 +24,7 @@ from driftline.functions import (
     pseudonymize_name,
     summarize,
 )
-from driftline.operators import checks, cleanse, enrich, journeys, metrics, profiles, revenue, validate
+from driftline.operators import checks, cleanse, engagement, enrich, journeys, metrics, profiles, resolution, revenue, validate
 from driftline.operators.dedupe import latest_per_key
 from driftline.plans import silver as S
 from driftline.session import use_utc, written_once
@@ -379,6 +379,23 @@ def experiment_readout_windowed_job(spark, root, window_days=7):
     return journeys.experiment_readout_windowed(goals, silver_input(spark, root, "experiments"), window_days)
 
 
+def rolling_active_users_job(spark, root):
+    """Weekly and monthly active users and workspaces for every day."""
+    activity = silver_input(spark, root, "app_events").select(F.to_date("event_ts").alias("metric_date"), "user_id", "workspace_id")
+    return engagement.rolling_active_users(written_once(activity.distinct(), "daily_activity"))
+
+
+def user_sessions_job(spark, root, gap_minutes=30):
+    """Each user's events grouped into working sessions."""
+    return engagement.user_sessions(silver_input(spark, root, "app_events"), gap_minutes)
+
+
+@published("silver_subscription_history")
+def subscription_history_job(spark, root):
+    """Every version of every subscription, with the times between which it was current."""
+    return S.version_history(_bronze_like(spark, root, "subscriptions"), "subscriptions")
+
+
 def _revenue(spark, root) -> tuple[DataFrame, DataFrame]:
     """(changes of each workspace's revenue from month end to month end, the months to report)."""
     from driftline.plans import history
@@ -434,6 +451,12 @@ def feedback_topic_by_area_job(spark, root):
     return enrich.feedback_topic_by_area(enriched_tickets(spark, root))
 
 
+def ticket_resolution_times_job(spark, root):
+    """How long tickets take to be resolved, per product area and priority, with open and reopened ones."""
+    states = S.states_per_load(_bronze_like(spark, root, "support_feedback"), "support_feedback")
+    return resolution.resolution_times(written_once(resolution.ticket_outcomes(states, S.LOADED), "ticket_outcomes"))
+
+
 def duplicate_feedback_texts_job(spark, root):
     """Ticket fingerprints shared by two or more current tickets."""
     return enrich.duplicate_feedback_texts(silver_input(spark, root, "support_feedback"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.contracts import FeedContract, contract
@@ -80,6 +80,28 @@ def build_silver(
     return silver, quarantine
 
 
+def states_per_load(bronze: DataFrame, entity: str) -> DataFrame:
+    """The silver columns of every valid state of every key, one per load time, with ``_loaded_at``."""
+    feed = contract(entity)
+    valid, _ = split_valid_invalid(bronze, feed)
+    return silver_columns(latest_per_key(valid, [*feed.primary_key, LOADED], [BATCH], feed.schema.names), entity, [LOADED])
+
+
+def version_history(bronze: DataFrame, entity: str) -> DataFrame:
+    """The silver columns of every version of every key, with valid_from, valid_to and is_current.
+
+    A version lasts until a load brings other values; loads that repeat the values before them, and invalid rows,
+    change nothing.  ``valid_to`` of the current version is NULL.
+    """
+    states = states_per_load(bronze, entity)
+    in_order = Window.partitionBy(*contract(entity).primary_key).orderBy(LOADED)
+    values = F.struct(*[c for c in states.columns if c != LOADED])
+    changed = states.withColumn("_changed", ~values.eqNullSafe(F.lag(values).over(in_order))).where("_changed")
+    until = F.lead(LOADED).over(in_order)
+    return changed.select(*[c for c in states.columns if c != LOADED], F.col(LOADED).alias("valid_from"),
+                          until.alias("valid_to"), until.isNull().alias("is_current"))
+
+
 def record_key(feed: FeedContract) -> "F.Column":
     """The primary key as delivered; composite keys joined with '|', NULL parts as ''."""
     if len(feed.primary_key) == 1:

@@ -578,3 +578,42 @@ FORMER_CUSTOMER_ERASURE_SQL = with_silver("subscriptions") + (
     "FROM users_workspaces u) SELECT "
     + ", ".join(f"CASE WHEN e AND NOT {blank(c)} THEN 'erased' ELSE {c} END AS {c}" if c in ("email", "full_name") else c for c in US.schema.names)
     + ", batch_id AS _batch_id, timezone('UTC', landed_at) AS _loaded_at FROM marked")
+
+ROLLING_ACTIVE_USERS_SQL = with_silver("app_events") + (
+    "SELECT *, " + half_up("active_users", "monthly_active_users") + " AS stickiness FROM (SELECT d AS metric_date, "
+    "count(DISTINCT user_id) FILTER (e = d) AS active_users, count(DISTINCT user_id) FILTER (e > d - 7) AS weekly_active_users, "
+    "count(DISTINCT user_id) AS monthly_active_users, count(DISTINCT workspace_id) FILTER (e > d - 7) AS weekly_active_workspaces, "
+    f"count(DISTINCT workspace_id) AS monthly_active_workspaces FROM (SELECT DISTINCT {DAY} AS d FROM silver_app_events) "
+    f"JOIN (SELECT DISTINCT {DAY} AS e, user_id, workspace_id FROM silver_app_events) ON e BETWEEN d - 29 AND d GROUP BY d)")
+
+USER_SESSIONS_SQL = with_silver("app_events") + (
+    "SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, "
+    "(epoch_us(max(event_ts)) - epoch_us(min(event_ts))) // 1000000 AS duration_seconds, count(*) AS event_count, "
+    "count(DISTINCT workspace_id) AS workspace_count, count(*) FILTER (event_name = 'publish') AS publish_events "
+    "FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY event_ts) AS session FROM "
+    "(SELECT *, coalesce(event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) > INTERVAL 30 MINUTE, TRUE) "
+    "AS starts FROM silver_app_events)) GROUP BY user_id, session")
+
+_STATES = (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY subscription_id, landed_at ORDER BY {_order(SU)}) AS _rn "
+           f"FROM ({checked(SU)}) WHERE len(_errs) = 0) WHERE _rn = 1")
+_TYPED = (f"SELECT {', '.join(f'{_cleansed(SU, c)} AS {c}' for c in SU.schema.names)}, timezone('UTC', landed_at) AS valid_from "
+          f"FROM ({_STATES})")
+_VALUES = f"concat_ws('|', {', '.join(f'coalesce(CAST({c} AS VARCHAR), chr(1))' for c in SU.schema.names)})"
+SUBSCRIPTION_HISTORY_SQL = (
+    "SELECT *, valid_to IS NULL AS is_current FROM (SELECT * EXCLUDE (_before, _values), "
+    "lead(valid_from) OVER (PARTITION BY subscription_id ORDER BY valid_from) AS valid_to FROM "
+    "(SELECT *, lag(_values) OVER (PARTITION BY subscription_id ORDER BY valid_from) AS _before FROM "
+    f"(SELECT *, {_VALUES} AS _values FROM ({_TYPED}))) WHERE _before IS DISTINCT FROM _values)")
+
+_TICKET_STATES = (f"SELECT ticket_id, product_area, priority, timezone('UTC', landed_at) AS loaded, {ts('created_at')} AS created, "
+                  "coalesce(resolution_status = 'resolved', FALSE) AS done FROM (SELECT *, row_number() OVER "
+                  f"(PARTITION BY ticket_id, landed_at ORDER BY {_order(SF)}) AS _rn FROM ({checked(SF)}) WHERE len(_errs) = 0) WHERE _rn = 1")
+_TICKETS = ("SELECT arg_max(product_area, loaded) AS product_area, arg_max(priority, loaded) AS priority, arg_max(done, loaded) AS resolved, "
+            "bool_or(before AND NOT done) AS reopened, CASE WHEN arg_max(done, loaded) THEN "
+            "(epoch_us(max(loaded) FILTER (done AND NOT before)) - epoch_us(arg_max(created, loaded))) / 3600000000.0 END AS hours "
+            "FROM (SELECT *, lag(done, 1, FALSE) OVER (PARTITION BY ticket_id ORDER BY loaded) AS before "
+            f"FROM ({_TICKET_STATES})) GROUP BY ticket_id")
+TICKET_RESOLUTION_TIMES_SQL = (
+    "SELECT product_area, priority, count(*) AS tickets, count_if(NOT resolved) AS unresolved_tickets, "
+    "count_if(reopened) AS reopened_tickets, CAST(median(hours) AS DOUBLE) AS median_hours, "
+    f"CAST(max(hours) AS DOUBLE) AS longest_hours FROM ({_TICKETS}) GROUP BY ALL")

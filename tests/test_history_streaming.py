@@ -51,6 +51,22 @@ def test_incremental_jobs_equal_all_at_once(spark, feeds, tmp_root):
     assert calls == 4  # T1, T2, T3 when new, and T2 again when its status changed; T4 is invalid
 
 
+def test_each_drop_restates_adoption_from_one_count(spark, feeds, tmp_root):
+    from driftline.operators import metrics
+    from driftline.plans.history import FROM, TO, adoption_after_each_drop, written_versions
+
+    versions, landings = written_versions(TableStore(spark, tmp_root), jobs._bronze_like(spark, feeds, "app_events"), "app_events",
+                                          ["event_ts", "event_name", "user_id", "workspace_id"])
+    found, expected = adoption_after_each_drop(versions).collect(), []
+    for landed in landings:
+        current = versions.where((F.col(FROM) <= F.lit(landed)) & (F.col(TO).isNull() | (F.col(TO) > F.lit(landed))))
+        restated = {(r.metric_date, r.event_name) for r in found if r["_t"] == landed}
+        assert restated
+        expected += [(landed, r.metric_date, r.event_name, r.unique_users, r.unique_workspaces, r.event_count)
+                     for r in metrics.feature_adoption(current).collect() if (r.metric_date, r.event_name) in restated]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def land(spark, landing, entity, rows_):
     df = feed_frame(spark, entity, rows_)
     (df.select(*landing_schema(entity).names).repartition("batch_id").write.mode("append")

@@ -67,6 +67,20 @@ def test_each_drop_restates_adoption_from_one_count(spark, feeds, tmp_root):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_enriched_table_is_not_sent_to_every_task(spark, feeds, capsys):
+    from driftline.plans.history import changed_and_kept
+
+    previous = jobs.enriched_tickets(spark, feeds)
+    current = previous.drop("topic", "summary", "sentiment", "confidence", "severity_hint")
+    status = F.when(F.col("ticket_id") == "T2", "escalated").otherwise(F.col("resolution_status"))
+    changed, kept = changed_and_kept(current.withColumn("resolution_status", status), previous)
+    assert [r.ticket_id for r in changed.collect()] == ["T2"]
+    assert rows(kept) == rows(previous.where("ticket_id != 'T2'"))
+    changed.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and not [x for x in plan.splitlines() if "BroadcastHashJoin" in x and "LeftOuter" in x]
+
+
 def land(spark, landing, entity, rows_):
     df = feed_frame(spark, entity, rows_)
     (df.select(*landing_schema(entity).names).repartition("batch_id").write.mode("append")

@@ -38,6 +38,7 @@ def test_normalize_text_is_idempotent(spark):
 
 def test_is_blank(spark):
     assert one_col(spark, [None, "", " \t", "　", "a", " a "], is_blank) == [True, True, True, True, False, False]
+    assert one_col(spark, ["!", "~", "\x1f", "\x7f", "\x85", "\xa0é", "é"], is_blank) == [False, False, True, False, True, False, False]
 
 
 @pytest.mark.parametrize("email,masked", [

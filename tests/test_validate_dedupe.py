@@ -56,6 +56,16 @@ def test_split_laws(spark):
     assert split.filter("is_valid AND validation_errors <> ''").count() == 0
 
 
+def test_invalid_rows_get_their_errors_after_the_pass_over_all_rows(spark, capsys):
+    rows = [event("E1", "2026-03-01T10:00:00Z"), event("E2", "\u3000", name="Publish"), event("E3", "~", name="\x1flogin ")]
+    df = feed_frame(spark, "app_events", rows)
+    _, invalid = split_valid_invalid(df, APP_EVENTS)
+    assert errors_of(invalid) == {k: ";".join(v) for k, v in errors_of(with_errors(df, APP_EVENTS)).items() if v}
+    invalid.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("array_join") < plan.index("Exchange") < plan.index("Filter")  # printed from the last step to the first
+
+
 def test_latest_per_key_ties(spark):
     t = dt.datetime(2026, 3, 5, 2)
     rows = [event("E1", "2026-03-01T10:00:00Z", event_value="1", batch="2026-03-01"),

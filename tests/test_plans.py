@@ -50,3 +50,16 @@ def test_snapshot_is_a_scalar_subquery_in_daily_metrics(spark, data_dir):
     assert "Subquery" in plan  # the one-row subscription snapshot, evaluated once
     for join in ("BroadcastNestedLoopJoin", "CartesianProduct", "BroadcastExchange"):
         assert join not in plan
+
+
+def test_tasks_read_little_unless_the_session_says_otherwise(spark, data_dir):
+    from driftline.session import TASK_INPUT
+
+    sizes = lambda session: {setting: session.conf.get(setting, None) for setting in TASK_INPUT}
+    usual, own = spark.newSession(), spark.newSession()
+    for setting in TASK_INPUT:
+        own.conf.set(setting, "5m")
+    for session in (usual, own):
+        jobs.latest_per_key_job(session, f"{data_dir}/sf0.001")
+    assert sizes(usual) == TASK_INPUT
+    assert set(sizes(own).values()) == {"5m"}

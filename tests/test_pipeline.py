@@ -90,6 +90,15 @@ def test_drop_stopped_after_bronze_reaches_silver_later(spark, feeds, tmp_root):
         assert trends == p.silver("support_feedback").count()
 
 
+def test_a_new_drop_opens_only_its_own_files(spark, feeds, tmp_root):
+    p, drops = pipeline(spark, feeds, tmp_root)
+    for b in drops[:2]:
+        p.ingest_drop(b)
+    assert rows(p.bronze("app_events", [drops[1]])) == rows(p.bronze("app_events").where(F.col("_batch_id") == drops[1]))
+    assert all(f"_batch_id={drops[1]}/" in file for file in p.bronze("app_events", [drops[1]]).inputFiles())
+    assert p.bronze("app_events", ["never delivered"]).isEmpty()
+
+
 def test_corrected_delivery_replaces_its_quarantine(spark, tmp_root):
     bad, good = event("E1", "junk", "U1", "W1", "login", scenario.D1), event("E1", "2026-03-01T09:00:00Z", "U1", "W1", "login", scenario.D1)
     empty = {e: [] for e in ("users_workspaces", "subscriptions", "experiments", "support_feedback")}

@@ -16,7 +16,7 @@ documents: a passage that different documents share sets only its part of a sket
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,12 +30,13 @@ from driftline.llm.scratch import stored
 DEPTH = 8
 LEAST_WORDS = 4
 PASSAGE_WORDS = 50
-#: Line breaks, and the space after a sentence.
-BREAK = re.compile(r"(\n+|(?<=[.!?]) +)")
+#: Line breaks, and the space after a sentence.  Both begin with a fixed character, which the search can skip to.
+BREAK = re.compile(r"(\n\n*| (?<=[.!?] ) *)")
 DIGIT = re.compile(r"\d")
 LETTER = re.compile(r"[^\W\d_]")
 #: A sketch's places, the bands in which near copies meet, and the share of equal places that makes a near copy.
 PLACES, BANDS, NEAR = 64, 16, 0.7
+POINTS = np.arange(PLACES, dtype=np.uint64) * np.uint64(2**64 // PLACES)
 
 
 def template(unit: str, words: list[str]) -> int:
@@ -53,36 +54,39 @@ def numbered(leaf: int, words: int) -> int:
     return ((leaf >> 8 << 8) | words) - (1 << 63)
 
 
-def passages(units: list[str], sizes: list[int]) -> Iterator[tuple[int, int, int]]:
+def passages(units: list[str], sizes: list[int]) -> list[tuple[int, int, int]]:
     """Shortest runs of units with more than ``PASSAGE_WORDS`` words from each start and to each end: (key, first, end)."""
+    found: list[tuple[int, int, int]] = []
     if sum(sizes) <= PASSAGE_WORDS:
-        return
-    hashes = b"".join(xxhash.xxh3_64_digest(u.encode("utf-8", "surrogatepass")) for u in units)
+        return found
+    hashes, digest, words = b"".join(map(xxhash.xxh3_64_digest, units)), xxhash.xxh3_64_intdigest, PASSAGE_WORDS + 1
     first, total, before = 0, 0, -1
     for end, size in enumerate(sizes, 1):
         total += size
         if total <= PASSAGE_WORDS:
             continue
-        start = first
         while total - sizes[first] > PASSAGE_WORDS:
             total -= sizes[first]
             first += 1
-        for at in {*range(max(start, before + 1), first + 1), first}:
-            yield numbered(xxhash.xxh3_64_intdigest(hashes[8 * at:8 * end]), PASSAGE_WORDS + 1), at, end
+        for at in range(min(before + 1, first), first + 1):
+            found.append((numbered(digest(hashes[8 * at:8 * end]), words), at, end))
         before = first
+    return found
 
 
-def keys(parts: list[str]) -> Iterator[tuple[int, int, int]]:
-    """Templates and passages of a text split at ``BREAK``: (key, first unit, end).
+def keys(parts: list[str], lengths: Container[int] = range(PASSAGE_WORDS + 2)) -> list[tuple[int, int, int]]:
+    """Templates and passages of a text split at ``BREAK``: (key, first unit, end), those whose key carries one of ``lengths``.
 
     Fewer than ``LEAST_WORDS`` words have a template only as a whole line.
     """
-    units, words = parts[::2], [u.split() for u in parts[::2]]
-    for i, (unit, held) in enumerate(zip(units, words)):
-        line = (i == 0 or "\n" in parts[2 * i - 1]) and (i == len(units) - 1 or "\n" in parts[2 * i + 1])
-        if len(held) >= LEAST_WORDS or held and line:
-            yield template(unit, held), i, i + 1
-    yield from passages(units, [len(w) for w in words])
+    units, found, sizes = parts[::2], [], []
+    for i, unit in enumerate(units):
+        held = unit.split()
+        sizes.append(len(held))
+        if min(len(held), PASSAGE_WORDS) in lengths and (len(held) >= LEAST_WORDS or held and
+                (i == 0 or "\n" in parts[2 * i - 1]) and (i == len(units) - 1 or "\n" in parts[2 * i + 1])):
+            found.append((template(unit, held), i, i + 1))
+    return found + passages(units, sizes) if PASSAGE_WORDS + 1 in lengths else found
 
 
 def sketch(text: str) -> np.ndarray:
@@ -90,19 +94,17 @@ def sketch(text: str) -> np.ndarray:
 
     Two texts agree in a place with a probability equal to the share of their runs that both have.
     """
-    raw = np.frombuffer(text.encode("utf-8", "surrogatepass").ljust(8), np.uint8)
-    runs = np.lib.stride_tricks.as_strided(raw, (len(raw) - 7, 8), (1, 1)).copy().view(np.uint64)[:, 0]
-    runs = mixed(runs)
+    raw = text.encode("utf-8", "surrogatepass").ljust(8)
+    runs = mixed(np.ndarray(len(raw) - 7, np.uint64, raw, strides=(1,)).copy())
     runs.sort()
-    points = np.arange(PLACES, dtype=np.uint64) * np.uint64(2**64 // PLACES)
-    return runs[np.searchsorted(runs, points) % len(runs)]
+    return runs[np.searchsorted(runs, POINTS) % len(runs)]
 
 
 def bands(of: np.ndarray) -> np.ndarray:
-    """One number for each band of a sketch."""
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for row in of.reshape(-1, BANDS):
-        keys = mixed(keys + row)
+    """One number for each band of each sketch, a row of ``of``."""
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(of), 1))
+    for at in range(0, PLACES, BANDS):
+        keys = mixed(keys + of[:, at:at + BANDS])
     return keys.view(np.int64)
 
 
@@ -111,7 +113,7 @@ def without(text: str, dropped: set[int]) -> str:
     parts = BREAK.split(text)
     units, breaks = parts[::2], parts[1::2] + [""]
     gone = [False] * len(units)
-    for key, first, end in keys(parts):
+    for key, first, end in keys(parts, {key & 255 for key in dropped}):
         if key in dropped:
             gone[first:end] = [True] * (end - first)
     if True not in gone:
@@ -175,10 +177,10 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_eviden
         for batch in batches:
             texts = batch["text"].array
             found = [list({key for key, _, _ in keys(BREAK.split(x))}) for x in texts]
-            sketches = [sketch(x) for x in texts]
+            sketches = np.array([sketch(x) for x in texts], np.uint64).reshape(-1, PLACES)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
                                 "copy": [xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) - (1 << 63) for x in texts],
-                                "sketch": [x.astype(np.uint16).tobytes() for x in sketches], "bands": [bands(x) for x in sketches],
+                                "sketch": [x.tobytes() for x in sketches.astype(np.uint16)], "bands": list(bands(sketches)),
                                 "templates": found})
 
     parsed = stored(docs.where(text.isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"))

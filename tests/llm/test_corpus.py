@@ -221,6 +221,16 @@ def test_passages_cover_whole_runs():
             assert {u for a, b in spans if i <= a and b <= j for u in range(a, b)} >= {u for u in range(i, j) if sizes[u]}
 
 
+def test_only_the_asked_lengths_are_looked_for():
+    r = random.Random(3)
+    text = "".join(made_text(i, r.choice([1, 4, 9, 52])) + r.choice([". ", ".  ", "\n", " \n\n"]) for i in range(60))
+    parts = boilerplate.BREAK.split(text)
+    assert "".join(parts) == text and len(parts) > 100
+    found = boilerplate.keys(parts)
+    for lengths in ({9}, {4, boilerplate.PASSAGE_WORDS}, {boilerplate.PASSAGE_WORDS + 1}, set()):
+        assert boilerplate.keys(parts, lengths) == [k for k in found if k[0] & 255 in lengths]
+
+
 def test_classifiers_on_held_out_rows(spark):
     r = random.Random(4)
     rows = []

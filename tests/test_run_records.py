@@ -5,7 +5,7 @@ import pytest
 from driftline.operators import checks
 from driftline.plans.pipeline import GOLD_TABLES, Pipeline, gold_name
 from tests import scenario
-from tests.feeds import write_feeds
+from tests.feeds import at, write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +20,15 @@ def done(spark, tmp_path_factory):
     return p
 
 
+def test_landing_all_drops_records_rows_and_load_times(spark, tmp_root):
+    p = Pipeline(spark, f"{tmp_root}/warehouse", write_feeds(spark, f"{tmp_root}/feeds", scenario.drops()))
+    landed = {(r.step_name, r.batch_id): (r.status, r.input_count) for r in p.ingest_all().collect()}
+    assert len(landed) == 20  # five feeds, four drops
+    assert landed["bronze_app_events", scenario.D1] == ("SUCCESS", 7)
+    assert landed["bronze_experiments", scenario.LATE] == ("SKIPPED", 0)
+    assert p.as_of["app_events"] == at("2026-03-08") and p.as_of["experiments"] == at(scenario.D2)
+
+
 def test_quality_report_values(done):
     found = {r.check_name: (r.status, r.observed_value) for r in done.quality_report("b").collect()}
     assert found == {

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from driftline.contracts import APP_EVENTS, SUBSCRIPTIONS
 from driftline.operators.dedupe import latest_per_key
 from driftline.operators.validate import contract_split, revalidate, split_valid_invalid, with_errors
@@ -66,6 +68,19 @@ def test_invalid_rows_get_their_errors_after_the_pass_over_all_rows(spark, capsy
     assert plan.index("array_join") < plan.index("Exchange") < plan.index("Filter")  # printed from the last step to the first
 
 
+def test_quarantine_rows_of_a_drop_come_into_one_task(spark):
+    days = ["2026-03-01", "2026-03-05", "2026-03-07"]
+    rows = feed_frame(spark, "app_events", [event(f"E{i}", "", batch=days[i % 3]) for i in range(90)]).repartition(4)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # few rows would come into one task anyway
+    try:
+        _, quarantine = S.build_silver(S.stamp_drop(rows, APP_EVENTS), "app_events")
+        tasks = quarantine.select("_batch_id", F.spark_partition_id()).distinct().collect()
+    finally:
+        spark.conf.unset(merge)
+    assert sorted(drop for drop, _ in tasks) == days
+
+
 def test_latest_per_key_ties(spark):
     t = dt.datetime(2026, 3, 5, 2)
     rows = [event("E1", "2026-03-01T10:00:00Z", event_value="1", batch="2026-03-01"),
